@@ -30,13 +30,15 @@ def _norm_value(v):
             return None
         if v.is_integer() and abs(v) < 2**53:
             return int(v)
-        return round(v, 6)
+        return v
     if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
         return _dt.datetime.combine(v, _dt.time())
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm_value(x) for x in list(v))
     if hasattr(v, "item") and not isinstance(v, (bytes, str)):
         try:
             return _norm_value(v.item())
@@ -73,7 +75,21 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    def k(v):
+        if isinstance(v, float):
+            v = float(f"{v:.6g}")
+        return (v is None, str(type(v)), v if v is not None else 0)
+    return tuple(k(v) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False) -> int:
@@ -87,5 +103,5 @@ def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False) ->
         g, w = sorted(g, key=_key), sorted(w, key=_key)
     assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from DuckDB"
     for a, b in zip(g, w):
-        assert a == b, f"\nspark:  {a}\nduckdb: {b}"
+        assert _same(a, b), f"\nspark:  {a}\nduckdb: {b}"
     return len(g)
