@@ -71,3 +71,20 @@ def write_db(
     """Append rows to a relational table; each task writes in one transaction."""
     (df.write.mode("append").option("batchsize", batch_size)
        .jdbc(url, table, properties=dict(properties or {})))
+
+
+class JdbcTable:
+    """A relational table reached over JDBC."""
+
+    def __init__(self, url: str, table: str, properties: dict[str, str] | None = None):
+        self.url = url
+        self.table = table
+        self.properties = dict(properties or {})
+
+
+def append_rows(df: DataFrame, sink: JdbcTable | str) -> None:
+    """Append rows to a JDBC table, or to a Parquet table folder."""
+    if isinstance(sink, JdbcTable):
+        write_db(df, sink.url, sink.table, sink.properties)
+    else:
+        df.write.mode("append").parquet(sink)
