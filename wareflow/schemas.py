@@ -49,3 +49,8 @@ STATE_COLUMNS = ("shk_id", "dt", "is_deleted", "state_id", "wh_id")
 MEASURES = (
     "qty_export", "qty_arrived", "qty_sort", "qty_third_party_shipment", "received_shks_qty",
 )
+
+
+def with_columns(schema: StructType, columns: str) -> StructType:
+    """A new schema: ``schema`` followed by ``"name TYPE, ..."`` columns."""
+    return StructType(list(schema.fields) + list(schema_of(columns).fields))
