@@ -115,8 +115,7 @@ def decode_state_messages(df: DataFrame, value: str = "value") -> DataFrame:
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when((F.length(raw) == 0) | text.rlike(r"^\s*$"), F.lit("empty"))
-        .when(v.isNull() | ~F.startswith(F.schema_of_variant(v), F.lit("OBJECT")),
-              F.lit("not_object"))
+        .when(v.isNull() | ~F.startswith(F.ltrim(text), F.lit("{")), F.lit("not_object"))
         .when(~(_present(v, required[0]) & _present(v, required[1])
                 & _present(v, required[2]) & _present(v, required[3])),
               F.lit("missing_field"))
@@ -129,18 +128,26 @@ def decode_state_messages(df: DataFrame, value: str = "value") -> DataFrame:
               F.lit("out_of_range"))
         .otherwise(F.lit(OK))
     )
-    with_reason = parsed.withColumn("reason", reason)
+    # One generated row per message: the optimizer neither pushes filters on
+    # the outcome below this point nor inlines the parse into later columns,
+    # so each message is parsed once however the result is used.
+    fields = F.struct(
+        reason.alias("reason"),
+        shk.alias("_shk"), dt_value.alias("_dt"), deleted.alias("_del"), wh.alias("_wh"),
+        F.try_variant_get(v, "$.state_id", "string").alias("_state"),
+    )
+    decoded = parsed.select("*", F.inline(F.array(fields))).drop("_v")
     ok = F.col("reason") == OK
     return (
-        with_reason
+        decoded
         .withColumn("is_valid", ok)
-        .withColumn("shk_id", F.when(ok, shk.cast("bigint")))
-        .withColumn("dt", F.when(ok, to_millis(dt_value)))
-        .withColumn("is_deleted", F.when(ok, deleted.cast("int")))
-        .withColumn("state_id", F.when(ok, F.try_variant_get(v, "$.state_id", "string")))
-        .withColumn("wh_id", F.when(ok, wh.cast("bigint")))
+        .withColumn("shk_id", F.when(ok, F.col("_shk").cast("bigint")))
+        .withColumn("dt", F.when(ok, to_millis("_dt")))
+        .withColumn("is_deleted", F.when(ok, F.col("_del").cast("int")))
+        .withColumn("state_id", F.when(ok, F.col("_state")))
+        .withColumn("wh_id", F.when(ok, F.col("_wh").cast("bigint")))
         .withColumn("error", F.when(~ok, F.col("reason")))
-        .drop("_v")
+        .drop("_shk", "_dt", "_del", "_wh", "_state")
     )
 
 

@@ -22,7 +22,7 @@ from wareflow.operators.dimension import keep_members, partner_ids
 from wareflow.schemas import STATE_COLUMNS
 from wareflow.session import run_folder
 from wareflow.sources.database import range_predicates, read_ranges, split_bounds
-from wareflow.sources.tables import read_table
+from wareflow.sources.tables import read_table, spread
 from wareflow.sources.topics import KafkaTopic, publish
 
 AS_OF = _dt.datetime(2024, 7, 1)
@@ -33,7 +33,7 @@ LATE_AFTER_SECONDS = 3600
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "state_feed")
+    return spread(read_table(spark, folder, "state_feed"))
 
 
 # ------------------------------------------------------------ decoding

@@ -223,8 +223,8 @@ FROM item_states WHERE dt > TIMESTAMPTZ '2024-07-01 00:00:00+00'
 def state_pivot(states: DataFrame) -> DataFrame:
     """Per warehouse, events per listed state code, other codes and no state.
     Conditional counts in one aggregation; the columns add up to the rows."""
-    s = normalize_state("state_id")
-    return states.groupBy("wh_id").agg(
+    s = F.col("_s")
+    return states.withColumn("_s", normalize_state("state_id")).groupBy("wh_id").agg(
         *[F.count_if(s == code).cast("bigint").alias(code) for code in STATE_CODES],
         F.count_if(s.isNotNull() & ~s.isin(*STATE_CODES)).cast("bigint").alias("other_state"),
         F.count_if(s.isNull()).cast("bigint").alias("no_state"),

@@ -35,6 +35,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before row-by-row work when the
+    source yields fewer splits than cores (an unsplittable file, a topic with
+    few partitions); well-split sources are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -46,7 +56,8 @@ def stream_table(
     """The table as a file stream: each new Parquet file is new input.
 
     A single-file table is followed through its folder with a name filter,
-    since a file stream watches folders.
+    since a file stream watches folders; its rows are then spread over the
+    cores, since one file is read by one task.
     """
     use_utc(spark)
     schema = schema or SCHEMAS[name]
@@ -57,5 +68,5 @@ def stream_table(
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if _is_file(spark, path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+        return spread(reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder))
     return reader.parquet(path)
