@@ -395,37 +395,38 @@ def export_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_exports(_facts(spark, folder), read_table(spark, folder, "warehouses"))
 
 
-def anomaly_flags(facts: DataFrame, threshold: float = 3.5, min_days: int = 7) -> DataFrame:
+def anomaly_flags(facts: DataFrame, threshold: float = 3.5, min_days: int = 4) -> DataFrame:
     """Flag warehouse-days whose quality metrics leave the warehouse's normal
     range.
 
-    For each warehouse and metric (rows delivered, export total, and the
-    share of measure values below 1), the normal pattern is the median and
-    the median absolute deviation (MAD) over all its days. A day is flagged
+    For each warehouse, weekday and metric (rows delivered, export total,
+    and the share of measure values below 1), the normal pattern is the
+    median and the median absolute deviation (MAD) over the warehouse's days
+    with that weekday, so weekly cycles are not flagged. A day is flagged
     when its robust z-score ``|x - median| / (1.4826 * MAD)`` exceeds
     ``threshold``; when MAD is 0 the mean absolute deviation scaled by
-    1.2533 stands in. Warehouses with fewer than ``min_days`` days are never
-    flagged.
+    1.2533 stands in. Weekdays with fewer than ``min_days`` days of history
+    are never flagged.
     """
     below = [F.count_if(F.col(m) < 1) for m in MEASURES]
     nonnull = [F.count(m) for m in MEASURES]
-    day = facts.groupBy("wh_id", "dt_date").agg(
+    day = facts.groupBy("wh_id", "dt_date", F.dayofweek("dt_date").alias("_dow")).agg(
         F.count(F.lit(1)).cast("double").alias("rows"),
         F.coalesce(F.sum("qty_export"), F.lit(0)).cast("double").alias("export_total"),
         (sum(below[1:], below[0]) / F.greatest(sum(nonnull[1:], nonnull[0]), F.lit(1)))
         .cast("double").alias("below_one_share"),
     )
     metrics = ("rows", "export_total", "below_one_share")
-    med = day.groupBy("wh_id").agg(
+    med = day.groupBy("wh_id", "_dow").agg(
         F.count(F.lit(1)).alias("days"),
         *[F.percentile_approx(m, 0.5, 10000).alias(f"{m}_median") for m in metrics])
-    with_med = day.join(med, "wh_id")
+    with_med = day.join(med, ["wh_id", "_dow"])
     dev = with_med.select(
-        "wh_id", *[F.abs(F.col(m) - F.col(f"{m}_median")).alias(f"{m}_dev") for m in metrics])
-    spread = dev.groupBy("wh_id").agg(
+        "wh_id", "_dow", *[F.abs(F.col(m) - F.col(f"{m}_median")).alias(f"{m}_dev") for m in metrics])
+    spread = dev.groupBy("wh_id", "_dow").agg(
         *[F.percentile_approx(f"{m}_dev", 0.5, 10000).alias(f"{m}_mad") for m in metrics],
         *[F.avg(f"{m}_dev").alias(f"{m}_meanad") for m in metrics])
-    scored = with_med.join(spread, "wh_id")
+    scored = with_med.join(spread, ["wh_id", "_dow"])
     out_cols = []
     for m in metrics:
         dist = F.abs(F.col(m) - F.col(f"{m}_median"))
