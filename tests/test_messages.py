@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference import message_outcome
+from tests.rules import message_outcome
 from wareflow.functions.messages import STATE_MESSAGE_DDL, decode_state_messages
 from wareflow.plans import feed
 
 
-def _reference(folder):
+def _expected(folder):
     table = pq.read_table(os.path.join(folder, "state_feed.parquet")).to_pylist()
     out = {}
     for row in table:
@@ -22,9 +22,9 @@ def _reference(folder):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_decode_matches_reference(spark, which):
+def test_decode_matches_expected(spark, which):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
-    want = _reference(folder)
+    want = _expected(folder)
     got = decode_state_messages(feed._feed(spark, folder)).select(
         "topic_partition", "msg_offset", "reason", "is_valid", "error",
         "shk_id", "dt", "is_deleted", "state_id", "wh_id").collect()
@@ -42,7 +42,7 @@ def test_decode_matches_reference(spark, which):
 
 def test_reject_summary_counts(spark, sf001):
     want = {}
-    for reason, _ in _reference(sf001).values():
+    for reason, _ in _expected(sf001).values():
         want[reason] = want.get(reason, 0) + 1
     rows = feed.feed_reject_summary(spark, sf001).collect()
     assert {r.reason: r.messages for r in rows} == want

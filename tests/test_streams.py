@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.reference import message_outcome
+from tests.rules import message_outcome
 from wareflow.schemas import SCHEMAS
 from wareflow.sources.tables import stream_table
 from wareflow.streaming import layer_jobs, topic_jobs
@@ -26,7 +26,7 @@ def test_topic_tail_text(spark, odd):
     assert got == want
 
 
-def test_current_state_matches_reference(spark, odd):
+def test_current_state_matches_expected(spark, odd):
     best = {}
     for r in _feed_rows(odd):
         reason, fields = message_outcome(r["value"])
