@@ -1,10 +1,10 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation: every vertex starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours until no
-label changes. Each round is one join and one aggregation; the labels are
-checkpointed each round so the plan stays short. Rounds grow with the graph's
-diameter, not its size.
+Every vertex starts with its own id as label. In each round it takes the
+smallest label among its own and its neighbours', and then the label that the
+vertex so named has itself. That second step doubles the distance a label
+travels each round, so long chains need few rounds. The loop ends only when no
+label changes; labels are checkpointed each round so the plan stays short.
 """
 
 from __future__ import annotations
@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from wareflow.session import work_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(id)``, ``edges(src, dst)`` -> ``(id, component)`` where
     ``component`` is the smallest id in the vertex's component."""
-    spark = vertices.sparkSession
-    work_root(spark)
+    work_root(vertices.sparkSession)
     links = (
         edges.select("src", "dst")
         .unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -28,15 +26,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
         .distinct()
         .checkpoint()
     )
-    labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        offered = links.join(labels, links.src == labels.id).select(
-            F.col("dst").alias("id"), F.col("label"))
-        updated = (labels.unionAll(offered).groupBy("id")
-                   .agg(F.min("label").alias("label")).checkpoint())
-        changed = (updated.alias("n").join(labels.alias("o"), "id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+    labels = vertices.select("id").distinct().withColumn("label", F.col("id"))
+    offered = links.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("label"))
+    moving = True
+    while moving:
+        nearest = (labels.withColumn("old", F.col("label")).unionByName(offered.withColumn("old", F.lit(None)))
+                   .groupBy("id").agg(F.min("label").alias("label"), F.min("old").alias("old")))
+        follow = nearest.select(F.col("id").alias("via"), F.col("label").alias("further"))
+        labels = (nearest.join(follow, nearest.label == follow.via, "left")
+                  .select("id", F.least("label", "further").alias("label"), "old").checkpoint())
+        moving = not labels.where(F.col("label") != F.col("old")).isEmpty()
+        labels = labels.select("id", "label")
+        offered = (links.join(labels, links.src == labels.id)
+                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
     return labels.select("id", F.col("label").alias("component"))
