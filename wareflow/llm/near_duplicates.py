@@ -151,6 +151,8 @@ def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     keys = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     keys = keys.join(shared, "band").checkpoint()
+    docs = (docs.join(keys.select("doc_id").distinct(), "doc_id", "left_semi")
+            .dropDuplicates(["doc_id"]).checkpoint())
 
     weight = keys.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     rank = F.struct("weight", -F.col("doc_id"))
