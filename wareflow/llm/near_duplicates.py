@@ -16,6 +16,9 @@ Jaccard similarity is at least 0.75. A component is what links connect.
    confirmed links merge them. Only pairs that are still in different components
    are then compared in full, so a group of thousands of near copies doesn't
    expand into all of its pairs, while no link between components is skipped.
+   Documents that only share a long passage crowd into the same bands as well;
+   those in bands of more than ``CROWD`` are paired by their rarest shingles
+   instead, which finds every similar pair and no others to speak of.
 4. Links are confirmed by exact set intersection over the whole texts.
 
 At similarity 0.75 a pair shares no band with probability 3e-7.
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -42,6 +45,7 @@ LOW_BITS = 4
 PERCENT = 75
 #: Five standard deviations of the estimate at the threshold.
 MARGIN = 0.19
+CROWD = 4
 
 _SEEDS = textbytes.mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURES = ("doc_id long, n_shingles long, set_hash binary, bands array<long>, "
@@ -146,6 +150,43 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(side("dst"), "dst").join(side("src"), "src").where(enough).select("src", "dst")
 
 
+def _pair(a: str, b: str) -> Column:
+    return F.struct(F.least(f"{a}.doc_id", f"{b}.doc_id").alias("src"),
+                    F.greatest(f"{a}.doc_id", f"{b}.doc_id").alias("dst"))
+
+
+def _mixed(placed: DataFrame, key: str) -> DataFrame:
+    """The keys whose documents are in several components, with the number of
+    ``members`` and the ``main`` component, which has the most of them."""
+    return (placed.groupBy(key, "component").agg(F.count("*").alias("n"))
+            .groupBy(key).agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"),
+                              F.sum("n").alias("members"))
+            .where("parts > 1").select(key, F.col("most.component").alias("main"), "members"))
+
+
+def _rare_pairs(crowded: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of ``crowded(doc_id, component)`` documents of different components
+    that share one of their rarest shingles.
+
+    In one order of all shingles by rarity, the smaller of two similar sets has
+    a common element among its first ``n - ceil(6/7 n) + 1`` and the larger
+    among its first ``n - ceil(3/4 n) + 1``, at a similarity of 3/4."""
+    sets = (docs.join(crowded, "doc_id").select("doc_id", "component", _shingle_set(F.col("text")).alias("set"))
+            .select("doc_id", "component", F.size("set").alias("size"), F.explode("set").alias("shingle")).checkpoint())
+    common = sets.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    order = Window.partitionBy("doc_id").orderBy(F.coalesce("n", F.lit(1)), "shingle")
+    first = lambda share: F.col("at") <= F.col("size") - F.ceil(F.col("size") * share) + 1
+    ranked = (sets.join(common, "shingle", "left").withColumn("at", F.row_number().over(order))
+              .where(F.col("n").isNotNull() & first(F.lit(PERCENT) / 100)))
+    ranked = ranked.join(_mixed(ranked.select("shingle", "component"), "shingle"), "shingle").checkpoint()
+    short = ranked.where(first(F.lit(2 * PERCENT) / (100 + PERCENT) - 1e-9))
+    apart = F.col("component") != F.col("main")
+    found = [a.alias("a").join(b.alias("b"), "shingle")
+             .where("a.component <> b.component AND a.size <= b.size").select(_pair("a", "b").alias("pair"))
+             for a, b in ((short.where(apart), ranked), (short, ranked.where(apart)))]
+    return found[0].unionByName(found[1])
+
+
 def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Confirmed links ``(src, dst)`` that connect all similar ``classes``."""
     keys = classes.select("doc_id", F.explode("bands").alias("band"))
@@ -163,13 +204,12 @@ def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
 
     parts = connected_components(classes.select(F.col("doc_id").alias("id")), first)
     placed = keys.select("band", "doc_id").join(parts.withColumnRenamed("id", "doc_id"), "doc_id")
-    most = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-            .groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"))
-            .where("parts > 1").select("band", F.col("most.component").alias("main")))
-    split = placed.join(most, "band")
-    apart = split.where("component <> main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_part"))
-    pairs = (apart.join(split.select("band", "doc_id", "component"), "band").where("a_part <> component")
-             .select(F.least("a", "doc_id").alias("src"), F.greatest("a", "doc_id").alias("dst")).distinct())
+    split = placed.join(_mixed(placed, "band"), "band").checkpoint()
+    few = split.where(F.col("members") <= CROWD)
+    pairs = (few.where("component <> main").alias("a").join(few.alias("b"), "band")
+             .where("a.component <> b.component").select(_pair("a", "b").alias("pair")))
+    crowded = split.where(F.col("members") > CROWD).select("doc_id", "component").distinct()
+    pairs = pairs.unionByName(_rare_pairs(crowded, docs)).distinct().select("pair.*")
     return first.unionByName(_confirmed(_likely(pairs, classes).checkpoint(), docs)).checkpoint()
 
 

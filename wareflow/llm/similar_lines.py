@@ -5,9 +5,9 @@ when an earlier line of the corpus, in order of document id and line number, has
 the same token set or one of Jaccard similarity 0.75 or more. Blank lines stay.
 
 The join is exact. All lines order their tokens by one global order, rarest
-first. Two similar sets of sizes ``m`` and ``n`` must share a token among their
-first ``m - ceil(0.75 m) + 1`` and ``n - ceil(0.75 n) + 1`` tokens, so only these
-prefixes are joined. Sizes that differ too much, and positions that leave too
+first. Two similar sets of sizes ``m <= n`` must share a token among the first
+``m - ceil(6/7 m) + 1`` tokens of the smaller and the first
+``n - ceil(3/4 n) + 1`` of the larger, so only these prefixes are joined. Sizes that differ too much, and positions that leave too
 few tokens to share, are dropped before the sets are compared in full.
 
 Rarity comes from a table of ``BUCKETS`` one-byte counters by token hash. Its size
@@ -168,9 +168,13 @@ def _tokens(lines: pa.Array) -> pa.Array:
 
 
 def _matched(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """``set_id`` of those ``pairs(old, new, set_id)`` whose full sets are
-    similar enough and whose set has no line before ``old``."""
-    pairs = pairs.join(firsts, "set_id").where("old < kept").drop("kept").checkpoint()
+    """The later set of each of ``pairs(a, b)`` of set ids whose sets are similar
+    enough, by the first lines ``firsts(set_id, kept)`` of both."""
+    first = lambda side: firsts.select(F.col("set_id").alias(side), F.col("kept").alias(f"{side}_line"))
+    lines = pairs.join(first("a"), "a").join(first("b"), "b")
+    later = F.col("a_line") > F.col("b_line")
+    pairs = lines.select(F.least("a_line", "b_line").alias("old"), F.greatest("a_line", "b_line").alias("new"),
+                         F.when(later, F.col("a")).otherwise(F.col("b")).alias("set_id")).checkpoint()
     wanted = (pairs.select(F.explode(F.array("old", "new")).alias("key"))
               .groupBy("key.doc_id").agg(F.collect_set("key.line").alias("wanted")))
     lines = (docs.where(id_filter(wanted.select("doc_id"))(F.col("doc_id"))).join(wanted, "doc_id")
@@ -186,24 +190,24 @@ def _matched(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
 def similar_sets(docs: DataFrame, firsts: DataFrame, counts) -> DataFrame:
     """``set_id`` of all token sets that are similar to one of a line before
     their own first line, ``firsts(set_id, kept)``."""
-    place = F.struct("doc_id", "line")
-    found = postings(docs, counts)
-    pair = lambda a, b: [F.struct(f"{a}.doc_id", f"{a}.line").alias("old"),
-                         F.struct(f"{b}.doc_id", f"{b}.line").alias("new"), F.col(f"{b}.set_id").alias("set_id")]
-    earlier = F.struct("a.doc_id", "a.line") < F.struct("b.doc_id", "b.line")
-
+    found = postings(docs, counts).checkpoint()
     frequent = found.where(F.col("seen") >= FREQUENT)
-    first = frequent.groupBy("token").agg(F.min_by(F.struct("doc_id", "line", "size", "at", "parity"), place).alias("a"))
-    hubs = (first.join(frequent.alias("b"), "token").where(earlier & _possible("a", "b"))
-            .groupBy(F.struct("b.doc_id", "b.line").alias("new"), "set_id")
-            .agg(F.min(F.struct("a.doc_id", "a.line")).alias("old")))
+    place = F.struct("doc_id", "line")
+    first = frequent.groupBy("token").agg(
+        F.min(F.struct(place.alias("place"), "set_id", "size", "at", "parity")).alias("a"))
+    hubs = (first.join(frequent.alias("b"), "token").where((F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b"))
+            .groupBy(F.col("b.set_id").alias("b")).agg(F.min(F.struct("a.place", "a.set_id")).alias("hub"))
+            .select(F.col("hub.set_id").alias("a"), "b"))
     done = _matched(hubs, firsts, docs).checkpoint()
 
-    left = found.join(done, "set_id", "left_anti")
-    pairs = (found.alias("a").join(left.alias("b"), "token")
-             .where(earlier & (F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b"))
-             .select(*pair("a", "b")).distinct())
-    return done.unionByName(_matched(pairs, firsts, docs))
+    left = found.join(done, "set_id", "left_anti").drop("doc_id", "line", "seen").checkpoint()
+    every = found.select(left.columns)
+    short = F.col("at") <= F.col("size") - F.ceil(F.col("size") * (2 * PERCENT / (100 + PERCENT)) - 1e-9)
+    pairs = [a.where(short).alias("a").join(b.alias("b"), "token")
+             .where((F.col("a.set_id") != F.col("b.set_id")) & (F.col("a.size") <= F.col("b.size")) & _possible("a", "b"))
+             .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
+             for a, b in ((left, every), (every, left))]
+    return done.unionByName(_matched(pairs[0].unionByName(pairs[1]).distinct(), firsts, docs)).distinct()
 
 
 @F.arrow_udf(StringType())
