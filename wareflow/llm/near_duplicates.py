@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from wareflow.llm import textbytes
+from wareflow.llm.storage import stored
 from wareflow.operators.graphs import connected_components
 from wareflow.session import work_root
 from wareflow.sources.tables import read_table
@@ -46,6 +47,7 @@ PERCENT = 75
 #: Five standard deviations of the estimate at the threshold.
 MARGIN = 0.19
 CROWD = 4
+PARITY = 1024
 
 _SEEDS = textbytes.mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURES = ("doc_id long, n_shingles long, set_hash binary, bands array<long>, "
@@ -129,6 +131,17 @@ def _shingle_set(texts: pa.Array) -> pa.Array:
     return pa.array(sets, pa.list_(pa.int64()))
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _parity(texts: pa.Array) -> pa.Array:
+    """Parity of the number of set elements in each of ``PARITY`` places."""
+    out = []
+    for found in textbytes.words(texts):
+        for s in textbytes.shingles(found, WORDS):
+            odd = np.bincount((np.unique(s) % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) & 1
+            out.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs(src, dst)`` whose full sets are similar enough. Texts
     travel, not sets: they compress, and hashing them again is cheap."""
@@ -178,11 +191,17 @@ def _rare_pairs(crowded: DataFrame, docs: DataFrame) -> DataFrame:
     first = lambda share: F.col("at") <= F.col("size") - F.ceil(F.col("size") * share) + 1
     ranked = (sets.join(common, "shingle", "left").withColumn("at", F.row_number().over(order))
               .where(F.col("n").isNotNull() & first(F.lit(PERCENT) / 100)))
-    ranked = ranked.join(_mixed(ranked.select("shingle", "component"), "shingle"), "shingle").checkpoint()
+    parities = docs.join(crowded, "doc_id").select("doc_id", _parity(F.col("text")).alias("parity"))
+    ranked = (ranked.join(_mixed(ranked.select("shingle", "component"), "shingle"), "shingle")
+              .join(parities, "doc_id").checkpoint())
     short = ranked.where(first(F.lit(2 * PERCENT) / (100 + PERCENT) - 1e-9))
     apart = F.col("component") != F.col("main")
+    # Sets that differ in k elements differ in k parities at most.
+    differ = sum(F.bit_count(F.get("a.parity", F.lit(k)).bitwiseXOR(F.get("b.parity", F.lit(k))))
+                 for k in range(PARITY // 64))
+    close = differ * (100 + PERCENT) <= (F.col("a.size") + F.col("b.size")) * (100 - PERCENT)
     found = [a.alias("a").join(b.alias("b"), "shingle")
-             .where("a.component <> b.component AND a.size <= b.size").select(_pair("a", "b").alias("pair"))
+             .where("a.component <> b.component AND a.size <= b.size").where(close).select(_pair("a", "b").alias("pair"))
              for a, b in ((short.where(apart), ranked), (short, ranked.where(apart)))]
     return found[0].unionByName(found[1])
 
@@ -191,10 +210,14 @@ def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Confirmed links ``(src, dst)`` that connect all similar ``classes``."""
     keys = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    keys = keys.join(shared, "band").checkpoint()
-    docs = (docs.join(keys.select("doc_id").distinct(), "doc_id", "left_semi")
-            .dropDuplicates(["doc_id"]).checkpoint())
+    with stored(keys.join(shared, "band"), "band_keys") as keys:
+        texts = docs.join(keys.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        with stored(texts, "candidate_texts") as docs:
+            return _connecting(keys, classes, docs).checkpoint()
+
 
+def _connecting(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links among the documents of ``keys(band, doc_id, n)``, ``n`` to a band."""
     weight = keys.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     rank = F.struct("weight", -F.col("doc_id"))
     hubs = keys.join(weight, "doc_id").groupBy("band").agg(F.max(rank).alias("hub"))
@@ -210,7 +233,7 @@ def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
              .where("a.component <> b.component").select(_pair("a", "b").alias("pair")))
     crowded = split.where(F.col("members") > CROWD).select("doc_id", "component").distinct()
     pairs = pairs.unionByName(_rare_pairs(crowded, docs)).distinct().select("pair.*")
-    return first.unionByName(_confirmed(_likely(pairs, classes).checkpoint(), docs)).checkpoint()
+    return first.unionByName(_confirmed(_likely(pairs, classes).checkpoint(), docs))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ few tokens to share, are dropped before the sets are compared in full.
 Rarity comes from a table of ``BUCKETS`` one-byte counters by token hash. Its size
 is fixed, so it can be sent to every task; since any common order is valid,
 tokens that share a counter cost time at most, never a match. Each line also
-carries the parity of its token hashes in 64 bits: sets that differ in few
+carries the parity of its token hashes in 128 bits: sets that differ in few
 tokens differ in few of these bits, which rules out most chance candidates.
 
 Lines with equal token sets form a class, placed at its first line. Each class
@@ -35,6 +35,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from wareflow.llm import textbytes
 from wareflow.llm.membership import id_filter
+from wareflow.llm.storage import stored
 from wareflow.session import work_root
 from wareflow.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def postings(docs: DataFrame, counts) -> DataFrame:
     """Prefix tokens ``(token, at, size, parity, seen, doc_id, line)`` of the
     lines, without tokens that no other line has. Of lines with equal sets in
     one partition only the first gives rows."""
-    names = ["token", "at", "size", "parity", "seen", "set_id", "doc_id", "line"]
+    names = ["token", "at", "size", "parity", "parity2", "seen", "set_id", "doc_id", "line"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = np.empty(0, dtype=np.uint64)
@@ -128,7 +129,10 @@ def postings(docs: DataFrame, counts) -> DataFrame:
                 fresh[np.unique(digest, return_index=True)[1]] = True
                 fresh &= ~np.isin(digest, done) & (size > 2)
                 done = np.concatenate([done, digest[fresh]])
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (token & np.uint64(63)), starts)
+                bit = np.uint64(1) << (token & np.uint64(63))
+                half = (token & np.uint64(64)) > 0
+                parity = np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts)
+                parity2 = np.bitwise_xor.reduceat(np.where(half, np.uint64(0), bit), starts)
                 seen = counts.value[token >> np.uint64(20)]
                 row = np.repeat(np.arange(len(starts)), size)
                 order = np.argsort((row.astype(np.uint64) << np.uint64(40)) | (seen.astype(np.uint64) << np.uint64(32))
@@ -138,12 +142,12 @@ def postings(docs: DataFrame, counts) -> DataFrame:
                 row, at, order = row[keep], at[keep], order[keep]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(token[order].view(np.int64)), pa.array(at.astype(np.int32)),
-                    pa.array(size[row].astype(np.int32)), pa.array(parity[row].view(np.int64)),
+                    pa.array(size[row].astype(np.int32)), pa.array(parity[row].view(np.int64)), pa.array(parity2[row].view(np.int64)),
                     pa.array(seen[order].astype(np.int32)), pa.array(digest[row].view(np.int64)),
                     batch.column(0).take(pa.array(owner[line[starts[row]]])),
                     pa.array(numbers[line[starts[row]]].astype(np.int32))], names)
 
-    return docs.mapInArrow(find, "token long, at int, size int, parity long, seen int, set_id long, "
+    return docs.mapInArrow(find, "token long, at int, size int, parity long, parity2 long, seen int, set_id long, "
                                  "doc_id long, line int")
 
 
@@ -151,7 +155,7 @@ def _possible(a: str, b: str) -> Column:
     """Whether sizes, positions and parities leave two lines similar enough."""
     total = F.col(f"{a}.size") + F.col(f"{b}.size")
     shared = 1 + F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at")) - 1
-    differ = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    differ = sum(F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in ("parity", "parity2"))
     return ((F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * PERCENT)
             & (shared * (100 + PERCENT) >= total * PERCENT)
             & (differ * (100 + PERCENT) <= total * (100 - PERCENT)))
@@ -190,24 +194,28 @@ def _matched(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
 def similar_sets(docs: DataFrame, firsts: DataFrame, counts) -> DataFrame:
     """``set_id`` of all token sets that are similar to one of a line before
     their own first line, ``firsts(set_id, kept)``."""
-    found = postings(docs, counts).checkpoint()
+    with stored(postings(docs, counts), "line_tokens") as found:
+        return _similar(found, firsts, docs).checkpoint()
+
+
+def _similar(found: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     frequent = found.where(F.col("seen") >= FREQUENT)
     place = F.struct("doc_id", "line")
     first = frequent.groupBy("token").agg(
-        F.min(F.struct(place.alias("place"), "set_id", "size", "at", "parity")).alias("a"))
+        F.min(F.struct(place.alias("place"), "set_id", "size", "at", "parity", "parity2")).alias("a"))
     hubs = (first.join(frequent.alias("b"), "token").where((F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b"))
             .groupBy(F.col("b.set_id").alias("b")).agg(F.min(F.struct("a.place", "a.set_id")).alias("hub"))
             .select(F.col("hub.set_id").alias("a"), "b"))
     done = _matched(hubs, firsts, docs).checkpoint()
 
-    left = found.join(done, "set_id", "left_anti").drop("doc_id", "line", "seen").checkpoint()
-    every = found.select(left.columns)
-    short = F.col("at") <= F.col("size") - F.ceil(F.col("size") * (2 * PERCENT / (100 + PERCENT)) - 1e-9)
-    pairs = [a.where(short).alias("a").join(b.alias("b"), "token")
-             .where((F.col("a.set_id") != F.col("b.set_id")) & (F.col("a.size") <= F.col("b.size")) & _possible("a", "b"))
-             .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
-             for a, b in ((left, every), (every, left))]
-    return done.unionByName(_matched(pairs[0].unionByName(pairs[1]).distinct(), firsts, docs)).distinct()
+    found = found.select("token", "set_id", "size", "at", "parity", "parity2")
+    left = found.join(done, "set_id", "left_anti")
+    short = lambda x: F.col(f"{x}.at") <= F.col(f"{x}.size") - F.ceil(F.col(f"{x}.size") * (2 * PERCENT / (100 + PERCENT)) - 1e-9)
+    pairs = (found.alias("a").join(left.alias("b"), "token")
+             .where((F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b")
+                    & F.when(F.col("a.size") <= F.col("b.size"), short("a")).otherwise(short("b")))
+             .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
+    return done.unionByName(_matched(pairs.distinct(), firsts, docs)).distinct()
 
 
 @F.arrow_udf(StringType())
