@@ -91,7 +91,7 @@ def test_folded_lattices_equal_single_words(spark, model_file):
     pieces = piece_encoding.Pieces.load(model_file)
     docs = spark.createDataFrame([("the international theories, aaaaaaa ▁ é漢🙂 mississippi  two",)], "text string")
     for word, ids in piece_encoding.frequent_words(docs, pieces).items():
-        assert ids == pieces.segment(word)
+        assert ids == pieces.segment(word) == pieces.segment_long(word)
 
 
 def test_benchmark_passages_with_changed_words(spark):

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wareflow.session import work_root
 from wareflow.sources.tables import read_table
 
 SPAN = 8
@@ -47,6 +48,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs(doc_id, text)`` and item of ``benchmark(item_id, text)`` that share a
     passage; ``matches`` is the number of words that agree at the best distance.
     Rows without text or id share nothing; repeated rows count once."""
+    work_root(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     wanted = _seeds(items, "item_id").groupBy("seed").agg(
@@ -54,7 +56,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if wanted.count() <= SENT_SEEDS:
         wanted = F.broadcast(wanted)
     hits = (_seeds(docs, "doc_id").join(wanted, "seed").select("doc_id", "at", F.inline("places"))
-            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
     item_words = items.select("item_id", _words(F.col("text")).alias("item"))
     doc_words = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", _words(F.col("text")).alias("words"))

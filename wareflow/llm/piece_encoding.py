@@ -63,6 +63,22 @@ class Pieces(NamedTuple):
 
     def segment(self, word: str) -> list[int]:
         """Ids of one word: join the best-scored neighbours, leftmost first."""
+        if len(word) > LONGEST:
+            return self.segment_long(word)
+        parts, score, none = list(word), self.scores.get, float("-inf")
+        scores = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > none:
+            i = scores.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], none)
+        return self.spell(parts)
+
+    def segment_long(self, word: str) -> list[int]:
+        """The same with a queue of joins, whose time grows little with length."""
         parts, after, before = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         queue = []
 
@@ -86,11 +102,6 @@ class Pieces(NamedTuple):
         return self.spell([p for p in parts if p])
 
 
-def _spaced(text: Column) -> Column:
-    """The text as the model sees it: a space in front, spaces as a visible sign."""
-    return F.when(text != "", F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))).otherwise("")
-
-
 def lattices(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``words(word)`` with ``edges``: start, end and score of each piece in it."""
     spark = words.sparkSession
@@ -120,9 +131,11 @@ def fold(word: Column, edges: Column) -> Column:
 
 def frequent_words(docs: DataFrame, pieces: Pieces) -> dict[str, list[int]]:
     """The ids of the ``FREQUENT`` most common words of ``docs(text)``."""
-    words = docs.select(F.explode(F.regexp_extract_all(_spaced(F.col("text")), F.lit(WORD), F.lit(0))).alias("word"))
-    top = (words.where(F.char_length("word") <= LONGEST).groupBy("word").agg(F.count("*").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(FREQUENT).select("word"))
+    words = docs.select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("word"))
+    top = (words.where(F.char_length("word") < LONGEST).groupBy("word").agg(F.count("*").alias("n"))
+           .orderBy(F.desc("n"), "word").limit(FREQUENT)
+           .repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
+           .select(F.concat(F.lit(SPACE), "word").alias("word")))
     cuts = lattices(top, pieces).select("word", fold(F.col("word"), F.col("edges")).alias("cuts"))
     return {w: pieces.spell([w[a:b] for a, b in zip(c, c[1:])]) for w, c in cuts.toLocalIterator()}
 
