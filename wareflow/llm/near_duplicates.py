@@ -225,8 +225,10 @@ def _connecting(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
                .select((-F.col("hub.col2")).alias("src"), F.col("doc_id").alias("dst")).where("src <> dst"))
     first = _confirmed(_likely(nearest, classes), docs).checkpoint()
 
-    parts = connected_components(classes.select(F.col("doc_id").alias("id")), first)
-    placed = keys.select("band", "doc_id").join(parts.withColumnRenamed("id", "doc_id"), "doc_id")
+    linked = first.select(F.explode(F.array("src", "dst")).alias("id"))
+    parts = connected_components(linked, first).withColumnRenamed("id", "doc_id")
+    placed = (keys.select("band", "doc_id").join(parts, "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
     split = placed.join(_mixed(placed, "band"), "band").checkpoint()
     few = split.where(F.col("members") <= CROWD)
     pairs = (few.where("component <> main").alias("a").join(few.alias("b"), "band")
