@@ -51,3 +51,10 @@ def test_anomaly_flags_find_the_outlier(spark):
     flagged = {(r.wh_id, r.dt_date) for r in flags.where("is_anomaly").collect()}
     assert (1, dt.date(2024, 1, 31)) in flagged
     assert len(flagged) <= 6
+
+
+def test_quiet_partners_have_a_forecast(spark):
+    last = dt.date(2024, 1, 1) + dt.timedelta(days=60)
+    facts = _facts(spark, 70).where((F.col("wh_id") == 1) | (F.col("dt_date") < F.lit(last - dt.timedelta(days=40))))
+    quiet = [r for r in forecast_exports(facts, _warehouses(spark)).collect() if r.wh_id == 2]
+    assert len(quiet) == 14 and all(0 < r.forecast_qty_export < 40 for r in quiet)

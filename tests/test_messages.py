@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rules import message_outcome
+from wareflow.functions.times import format_epoch_ns
 from wareflow.functions.messages import STATE_MESSAGE_DDL, decode_state_messages
 from wareflow.plans import feed
 
@@ -88,3 +89,18 @@ def test_encode_round_trip(spark, which):
     bad = back.where(~(F.col("a") & F.col("b") & F.col("c") & F.col("d") & F.col("e"))
                      | F.col("f")).count()
     assert bad == 0
+
+
+def test_text_around_one_json_value_is_rejected(spark):
+    good = '{"shk_id":1,"dt":"2024-01-01 00:00:00","is_deleted":0,"wh_id":2}'
+    # Made-up messages: only the first three are one object each.
+    texts = [good, f"\n\t{good}\r\n ", good[:-1] + ',"extra":[{}]}', f"{good} x", f"{good}{good}", f"{good},{good}",
+             f"{good},0]", f'{good},"end":0}}', f'{good},"b":1', "[1]"]
+    values = [(k, t.encode()) for k, t in enumerate(texts)] + [(99, good.encode()[:-1] + b',"e":"\xff"}')]
+    rows = decode_state_messages(spark.createDataFrame(values, "k int, value binary")).collect()
+    assert {r.k for r in rows if r.is_valid} == {0, 1, 2}
+
+
+def test_epoch_nanoseconds_are_cut(spark):
+    df = spark.createDataFrame([(1_700_000_000_123_999_999,)], "ns long")
+    assert df.select(format_epoch_ns("ns")).first()[0].endswith(".123")

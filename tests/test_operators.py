@@ -109,3 +109,12 @@ def test_expiry_boundaries_and_compaction(spark, tmp_path):
         "load_date", F.to_date("dt_load"))
     overwrite_partitions(again.select(*spark.table(table).columns), table)
     assert sorted(r.shk_id for r in spark.table(table).collect()) == [1, 3, 4]
+
+
+def test_long_chain_is_one_component(spark):
+    from wareflow.operators.graphs import connected_components
+
+    n = 300
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n)], "src long, dst long")
+    vertices = spark.range(n + 1).select("id")
+    assert {r.component for r in connected_components(vertices, edges).collect()} == {0}

@@ -150,3 +150,26 @@ def test_layered_ingest_current_equals_stage(spark, tmp_path):
 def test_stream_table_follows_single_file(spark, sf0001):
     stream = stream_table(spark, sf0001, "state_feed")
     assert stream.isStreaming
+
+
+def test_late_files_lose_nothing(spark, odd, tmp_path):
+    """The feed in files of one partition each, read one by one: the partitions
+    read last are weeks behind the newest message."""
+    feed = spark.read.parquet(os.path.join(odd, "state_feed.parquet")).cache()
+    folder, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    for part in sorted(r[0] for r in feed.select("topic_partition").distinct().collect()):
+        feed.where(F.col("topic_partition") == part).orderBy(F.desc("msg_ts")).repartitionByRange(
+            3, F.desc("msg_ts")).write.mode("append").parquet(f"{folder}/state_feed.parquet")
+    stream = lambda: stream_table(spark, folder, "state_feed", max_files_per_trigger=1)
+
+    for k, (count, keys, counts) in enumerate([
+            (topic_jobs.minute_rates, ["topic_partition", "minute"], ["messages", "empty_values", "bytes"]),
+            (topic_jobs.window_counts, ["wh_id", "window_start", "window_end"], ["events", "deleted"])]):
+        topic_jobs.keep_counts(stream(), count, f"{work}/{k}", f"{work}/c{k}")
+        got = topic_jobs.summed(read_batches(spark, f"{work}/{k}"), keys, counts)
+        want = count(feed).select(got.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+    topic_jobs.store_first_copies(stream(), f"{work}/first", f"{work}/c-first")
+    valid = {r["value"] for r in _feed_rows(odd) if message_outcome(r["value"])[0] == "ok"}
+    assert read_batches(spark, f"{work}/first").count() == len(valid)

@@ -90,6 +90,20 @@ def _decimal(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "decimal(38,0)")
 
 
+def strict_json(text: Column) -> Column:
+    """The text as a VARIANT; NULL unless the whole text is one JSON value.
+
+    The parser alone stops behind the first value. Within an array and within
+    an object the value must be followed by what closes them, and no text can
+    close both early."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":0}')))
+    whole = (F.is_valid_utf8(text) & F.try_variant_get(named, "$.end", "int").isNotNull()
+             & F.try_variant_get(listed, "$[1]", "int").isNotNull()
+             & F.try_variant_get(listed, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def decode_state_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason``, ``is_valid``, ``error`` and the typed message fields.
 
@@ -102,7 +116,7 @@ def decode_state_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """
     raw = F.col(value)
     text = raw.cast("string")
-    parsed = df.withColumn("_v", F.try_parse_json(text))
+    parsed = df.withColumn("_v", strict_json(text))
     v = F.col("_v")
     dt_text = F.try_variant_get(v, "$.dt", "string")
     dt_is_text = F.schema_of_variant(_field(v, "dt")) == "STRING"
@@ -115,7 +129,7 @@ def decode_state_messages(df: DataFrame, value: str = "value") -> DataFrame:
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when((F.length(raw) == 0) | text.rlike(r"^\s*$"), F.lit("empty"))
-        .when(v.isNull() | ~F.startswith(F.ltrim(text), F.lit("{")), F.lit("not_object"))
+        .when(v.isNull() | ~F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit("not_object"))
         .when(~(_present(v, required[0]) & _present(v, required[1])
                 & _present(v, required[2]) & _present(v, required[3])),
               F.lit("missing_field"))
@@ -190,7 +204,8 @@ def _element_integer_ok(e: Column, name: str) -> Column:
 
 def _element_date(e: Column) -> Column:
     text = F.try_variant_get(e, "$.dt_date", "string")
-    return F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(_ISO_DATE) & text.try_cast("timestamp").isNotNull(),
+                  F.substring(text, 1, 10).try_cast("date"))
 
 
 def _element_date_ok(e: Column) -> Column:
@@ -209,7 +224,7 @@ def classify_payloads(df: DataFrame, body: str = "body") -> DataFrame:
     ``wh_id``/``total_qty_export`` that is neither an integer nor integer
     text; otherwise ``ok``. Missing fields are allowed.
     """
-    v = F.try_parse_json(F.col(body))
+    v = strict_json(F.col(body))
     arr = F.try_variant_get(v, "$", "array<variant>")
     all_objects = F.forall(arr, lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT")))
     all_ok = F.forall(

@@ -48,7 +48,7 @@ def format_message_time(col: Column | str) -> Column:
 
 def format_epoch_ns(col: Column | str) -> Column:
     """Epoch nanoseconds as message time text, cutting the microseconds."""
-    micros = F.floor(_c(col) / F.lit(1000)).cast("bigint")
+    micros = F.floor(_c(col).cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
     return format_message_time(F.timestamp_micros(micros))
 
 

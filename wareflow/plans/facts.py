@@ -350,42 +350,43 @@ def daily_export_report(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ forecasting
 
 def forecast_exports(facts: DataFrame, warehouses: DataFrame, horizon: int = 14,
-                     history_weeks: int = 4, start: _dt.date | None = None) -> DataFrame:
+                     half_life_weeks: float = 4.0, start: _dt.date | None = None) -> DataFrame:
     """Daily export forecast per partner warehouse for ``horizon`` days.
 
-    Weekday-seasonal average: the forecast for a day is the mean total of
-    the same weekday over the last ``history_weeks`` weeks before ``start``,
-    days without facts counting 0. ``start`` defaults to the day after the
-    newest fact day. ``lower``/``upper`` span the smallest and largest of
-    those same-weekday totals.
+    The forecast for a day is the mean total of the same weekday over the whole
+    history before ``start``, days without facts counting 0; a week's weight
+    halves every ``half_life_weeks``. ``start`` defaults to the day after the
+    newest fact day. ``lower`` and ``upper`` are the smallest and largest of
+    those totals. Partner warehouses without any facts are forecast as 0.
     """
-    partner_facts = facts.join(broadcast_if_small(partner_ids(warehouses)), "wh_id", "left_semi")
-    daily = daily_totals(partner_facts, "total")
+    partners = partner_ids(warehouses).select("wh_id").distinct()
+    daily = daily_totals(facts.join(partners, "wh_id", "left_semi"), "total").where("dt_date IS NOT NULL")
+    oldest, newest = daily.agg(F.min("dt_date"), F.max("dt_date")).first()
     if start is None:
-        newest = daily.agg(F.max("dt_date")).first()[0]
         if newest is None:
             return facts.sparkSession.createDataFrame(
                 [], "wh_id BIGINT, dt_date DATE, weekday INT, forecast_qty_export DOUBLE, "
                     "lower DOUBLE, upper DOUBLE, history_days INT")
         start = newest + _dt.timedelta(days=1)
-    first = start - _dt.timedelta(days=7 * history_weeks)
-    recent = daily.where((F.col("dt_date") >= F.lit(first)) & (F.col("dt_date") < F.lit(start)))
-    profile = recent.groupBy("wh_id", F.dayofweek("dt_date").alias("weekday")).agg(
-        (F.sum("total") / F.lit(float(history_weeks))).alias("forecast_qty_export"),
+    weeks = max(1, -(-(start - (oldest or start)).days // 7))
+    decay = 0.5 ** (1 / half_life_weeks)
+    age = F.floor((F.datediff(F.lit(start), "dt_date") - 1) / 7)
+    profile = daily.where(F.col("dt_date") < F.lit(start)).groupBy("wh_id", F.dayofweek("dt_date").alias("weekday")).agg(
+        (F.sum(F.col("total") * F.pow(F.lit(decay), age)) / F.lit(sum(decay**k for k in range(weeks)))).alias("forecast_qty_export"),
         F.count(F.lit(1)).cast("int").alias("history_days"),
         F.min("total").alias("_min"), F.max("total").alias("_max"),
     )
-    days = recent.select("wh_id").distinct().withColumn(
+    days = partners.withColumn(
         "dt_date", F.explode(F.sequence(F.lit(start), F.lit(start + _dt.timedelta(days=horizon - 1)))))
     days = days.withColumn("weekday", F.dayofweek("dt_date"))
-    full = F.col("history_days") >= F.lit(history_weeks)
+    full = F.col("history_days") >= F.lit(weeks)
     return (
         days.join(profile, ["wh_id", "weekday"], "left")
         .select(
             "wh_id", "dt_date", F.col("weekday").cast("int").alias("weekday"),
             F.coalesce("forecast_qty_export", F.lit(0.0)).alias("forecast_qty_export"),
-            F.when(full, F.col("_min")).otherwise(F.lit(0)).cast("double").alias("lower"),
-            F.coalesce(F.col("_max"), F.lit(0)).cast("double").alias("upper"),
+            F.when(full, F.col("_min")).otherwise(F.least(F.lit(0), F.coalesce("_min", F.lit(0)))).cast("double").alias("lower"),
+            F.greatest(F.coalesce(F.col("_max"), F.lit(0)), F.lit(0)).cast("double").alias("upper"),
             F.coalesce("history_days", F.lit(0)).cast("int").alias("history_days"),
         )
     )
@@ -406,7 +407,7 @@ def anomaly_flags(facts: DataFrame, threshold: float = 3.5, min_days: int = 4) -
     when its robust z-score ``|x - median| / (1.4826 * MAD)`` exceeds
     ``threshold``; when MAD is 0 the mean absolute deviation scaled by
     1.2533 stands in. Weekdays with fewer than ``min_days`` days of history
-    are never flagged.
+    are not flagged; their reason is ``not enough history``.
     """
     below = [F.count_if(F.col(m) < 1) for m in MEASURES]
     nonnull = [F.count(m) for m in MEASURES]
@@ -443,7 +444,7 @@ def anomaly_flags(facts: DataFrame, threshold: float = 3.5, min_days: int = 4) -
     return scored.select(
         "wh_id", "dt_date", "rows", "export_total", "below_one_share",
         *[F.col(f"{m}_score") for m in metrics],
-        F.when(eligible, reasons).otherwise(F.array().cast("array<string>")).alias("reasons"),
+        F.when(eligible, reasons).otherwise(F.array(F.lit("not enough history"))).alias("reasons"),
         (eligible & (F.size(reasons) > 0)).alias("is_anomaly"),
     )
 
