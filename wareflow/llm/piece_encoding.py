@@ -20,8 +20,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,12 +151,10 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     @F.arrow_udf("struct<pieces: array<int>, decoded: string>")
     def both(texts: pa.Array) -> pa.Array:
         table, common = known.value
-        find, rare, out = re.compile(WORD).findall, {}, []
+        find, rare = re.compile(WORD).findall, {}
+        flat, ends, decoded = array("i"), [0], []
         spelled = {i: p.encode() for p, i in table.ids.items()} | {i: bytes([b]) for b, i in enumerate(table.bytes)}
         for text in texts.to_pylist():
-            if text is None:
-                out.append(None)
-                continue
             ids = []
             for word in find(SPACE + text.replace(" ", SPACE)) if text else ():
                 found = common.get(word) or rare.get(word)
@@ -163,9 +163,12 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
                 ids += found
             if len(rare) > 200_000:
                 rare.clear()
-            decoded = b"".join([spelled[i] for i in ids]).decode().replace(SPACE, " ")[1:]
-            out.append({"pieces": ids, "decoded": decoded})
-        return pa.array(out, pa.struct([("pieces", pa.list_(pa.int32())), ("decoded", pa.string())]))
+            flat.extend(ids)
+            ends.append(len(flat))
+            decoded.append(b"".join(map(spelled.__getitem__, ids)).decode().replace(SPACE, " ")[1:])
+        pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, np.int32)))
+        return pa.StructArray.from_arrays([pieces, pa.array(decoded, pa.string())], ["pieces", "decoded"],
+                                          mask=texts.is_null())
 
     docs = docs.drop("pieces", "decoded")
     return (docs.withColumn("_both", both(F.col("text")))
