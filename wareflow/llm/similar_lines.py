@@ -16,10 +16,12 @@ tokens that share a counter cost time at most, never a match. Each line also
 carries the parity of its token hashes in 128 bits: sets that differ in few
 tokens differ in few of these bits, which rules out most chance candidates.
 
-Lines with equal token sets form a class, placed at its first line. Each class
-that has a frequent token is first compared with the earliest line that has it;
-only lines still unmatched are then compared with all their candidates, so a line
-with thousands of variants doesn't expand into all pairs of them.
+Lines with equal token sets form a class, placed at its first line. A token that
+fewer than ``FREQUENT`` lines have makes a small group, whose lines are compared
+in one task, shortest first. Lines that share a frequent token are first compared
+with the earliest line that has it; only lines still unmatched are then joined
+with all their candidates, so a line with thousands of variants doesn't expand
+into all pairs of them.
 """
 
 from __future__ import annotations
@@ -42,8 +44,8 @@ from wareflow.sources.tables import read_table
 BUCKETS = 1 << 24
 BLOCK = 1 << 18
 PERCENT = 75
-#: Counters stop at 255. A token counted this often starts at its earliest line.
-FREQUENT = 64
+#: Counters stop here, so tokens counted less often have smaller groups.
+FREQUENT = 255
 
 
 def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, textbytes.Words]]:
@@ -118,7 +120,9 @@ def postings(docs: DataFrame, counts) -> DataFrame:
     names = ["token", "at", "size", "parity", "parity2", "seen", "set_id", "doc_id", "line"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = np.empty(0, dtype=np.uint64)
+        # Sets seen last, by the low bits of their digest. A repeat missed here
+        # costs a few rows.
+        done = np.zeros(1 << 16, dtype=np.uint64)
         for batch in batches:
             for owner, numbers, found in _lines(batch.column(1)):
                 line, token, starts, digest = _sets(found)
@@ -127,8 +131,9 @@ def postings(docs: DataFrame, counts) -> DataFrame:
                 size = np.diff(starts, append=len(line))
                 fresh = np.zeros(len(starts), dtype=bool)
                 fresh[np.unique(digest, return_index=True)[1]] = True
-                fresh &= ~np.isin(digest, done) & (size > 2)
-                done = np.concatenate([done, digest[fresh]])
+                slot = (digest & np.uint64(len(done) - 1)).astype(np.int64)
+                fresh &= (done[slot] != digest) & (size > 2)
+                done[slot] = digest
                 bit = np.uint64(1) << (token & np.uint64(63))
                 half = (token & np.uint64(64)) > 0
                 parity = np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts)
@@ -161,6 +166,47 @@ def _possible(a: str, b: str) -> Column:
             & (differ * (100 + PERCENT) <= total * (100 - PERCENT)))
 
 
+def _close_rows(rows: pa.Table) -> pa.RecordBatch:
+    """Pairs of set ids among ``rows``, sorted by token and size, that share a
+    token and may be similar enough, by the rules of ``_possible``."""
+    token, at, size, parity, parity2, set_id = (np.asarray(rows.column(c)) for c in range(6))
+    parity, parity2 = parity.view(np.uint64), parity2.view(np.uint64)
+    short = at <= size - -(-size * 2 * PERCENT // (100 + PERCENT))
+    low, high = np.arange(len(token)), np.arange(len(token))
+    found = [np.empty((2, 0), dtype=np.int64)]
+    while len(low):
+        # Compare each row with the next one of its group that is left, until
+        # the group ends or the sizes differ too much.
+        low, high = low[:np.searchsorted(high, len(token) - 1)], high[:np.searchsorted(high, len(token) - 1)] + 1
+        on = (token[low] == token[high]) & (size[low] * 100 >= size[high] * PERCENT)
+        low, high = low[on], high[on]
+        total = size[low] + size[high]
+        near = ((np.where(size[low] == size[high], short[low] | short[high], short[low]))
+                & (np.minimum(size[low] - at[low], size[high] - at[high]) * (100 + PERCENT) >= total * PERCENT))
+        a, b, total = low[near], high[near], total[near]
+        differ = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int64) + np.bitwise_count(parity2[a] ^ parity2[b])
+        close = (differ * (100 + PERCENT) <= total * (100 - PERCENT)) & (set_id[a] != set_id[b])
+        found.append(np.stack([set_id[a[close]], set_id[b[close]]]))
+    pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_close_rows`` of a sorted partition. A group that may go on in the next
+    batch waits for it."""
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if waiting is not None:
+            rows = pa.concat_tables([waiting, rows])
+        token = np.asarray(rows.column(0))
+        end = int(np.searchsorted(token, token[-1])) if len(token) else 0
+        waiting = rows.slice(end)
+        yield _close_rows(rows.slice(0, end))
+    if waiting is not None:
+        yield _close_rows(waiting)
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def _tokens(lines: pa.Array) -> pa.Array:
     out = []
@@ -198,7 +244,22 @@ def similar_sets(docs: DataFrame, firsts: DataFrame, counts) -> DataFrame:
         return _similar(found, firsts, docs).checkpoint()
 
 
+def _joined(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Pairs of set ids of ``small`` and as large or larger ones of ``large``
+    that share a token and may be similar enough."""
+    # Sizes within the limit are in the same band or the next.
+    band = F.floor(F.log("size") / F.log(F.lit(100 / PERCENT + 0.001)))
+    short = F.col("at") <= F.col("size") - F.ceil(F.col("size") * (2 * PERCENT / (100 + PERCENT)) - 1e-9)
+    small = small.where(short).withColumn("band", F.explode(F.array(band, band + 1)))
+    return (small.alias("a").join(large.withColumn("band", band).alias("b"), ["token", "band"])
+            .where((F.col("a.size") <= F.col("b.size")) & (F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b"))
+            .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
+
+
 def _similar(found: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    columns = ["token", "at", "size", "parity", "parity2", "set_id"]
+    near = (found.where(F.col("seen") < FREQUENT).select(columns).repartition("token")
+            .sortWithinPartitions("token", "size").mapInArrow(_close_pairs, "a long, b long"))
     frequent = found.where(F.col("seen") >= FREQUENT)
     place = F.struct("doc_id", "line")
     first = frequent.groupBy("token").agg(
@@ -208,14 +269,10 @@ def _similar(found: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
             .select(F.col("hub.set_id").alias("a"), "b"))
     done = _matched(hubs, firsts, docs).checkpoint()
 
-    found = found.select("token", "set_id", "size", "at", "parity", "parity2")
-    left = found.join(done, "set_id", "left_anti")
-    short = lambda x: F.col(f"{x}.at") <= F.col(f"{x}.size") - F.ceil(F.col(f"{x}.size") * (2 * PERCENT / (100 + PERCENT)) - 1e-9)
-    pairs = (found.alias("a").join(left.alias("b"), "token")
-             .where((F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b")
-                    & F.when(F.col("a.size") <= F.col("b.size"), short("a")).otherwise(short("b")))
-             .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
-    return done.unionByName(_matched(pairs.distinct(), firsts, docs)).distinct()
+    frequent = frequent.select(columns).join(done.withColumn("done", F.lit(True)), "set_id", "left")
+    left, matched = frequent.where("done IS NULL"), frequent.where("done")
+    pairs = _joined(frequent, left).unionByName(_joined(left, matched))
+    return done.unionByName(_matched(pairs.unionByName(near).distinct(), firsts, docs)).distinct()
 
 
 @F.arrow_udf(StringType())
