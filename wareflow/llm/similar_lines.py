@@ -19,8 +19,8 @@ tokens differ in few of these bits, which rules out most chance candidates.
 Lines with equal token sets form a class, placed at its first line. A token that
 fewer than ``FREQUENT`` lines have makes a small group, whose lines are compared
 in one task, shortest first. Lines that share a frequent token are first compared
-with the earliest line that has it; only lines still unmatched are then joined
-with all their candidates, so a line with thousands of variants doesn't expand
+with the likeliest of ``HUBS`` early lines that have it; only lines still unmatched
+are then joined with all their candidates, so a line with thousands of variants doesn't expand
 into all pairs of them.
 """
 
@@ -44,6 +44,8 @@ from wareflow.sources.tables import read_table
 BUCKETS = 1 << 24
 BLOCK = 1 << 18
 PERCENT = 75
+#: Early lines of a frequent token that its other lines are first compared with.
+HUBS = 8
 #: Counters stop here, so tokens counted less often have smaller groups.
 FREQUENT = 255
 
@@ -156,14 +158,18 @@ def postings(docs: DataFrame, counts) -> DataFrame:
                                  "doc_id long, line int")
 
 
+def _differ(a: str, b: str) -> Column:
+    """In how many bits the parities of two lines differ."""
+    return sum(F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in ("parity", "parity2"))
+
+
 def _possible(a: str, b: str) -> Column:
     """Whether sizes, positions and parities leave two lines similar enough."""
     total = F.col(f"{a}.size") + F.col(f"{b}.size")
     shared = 1 + F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at")) - 1
-    differ = sum(F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in ("parity", "parity2"))
     return ((F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * PERCENT)
             & (shared * (100 + PERCENT) >= total * PERCENT)
-            & (differ * (100 + PERCENT) <= total * (100 - PERCENT)))
+            & (_differ(a, b) * (100 + PERCENT) <= total * (100 - PERCENT)))
 
 
 def _close_rows(rows: pa.Table) -> pa.RecordBatch:
@@ -262,10 +268,12 @@ def _similar(found: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
             .sortWithinPartitions("token", "size").mapInArrow(_close_pairs, "a long, b long"))
     frequent = found.where(F.col("seen") >= FREQUENT)
     place = F.struct("doc_id", "line")
-    first = frequent.groupBy("token").agg(
+    first = frequent.groupBy("token", F.pmod("set_id", F.lit(HUBS))).agg(
         F.min(F.struct(place.alias("place"), "set_id", "size", "at", "parity", "parity2")).alias("a"))
-    hubs = (first.join(frequent.alias("b"), "token").where((F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b"))
-            .groupBy(F.col("b.set_id").alias("b")).agg(F.min(F.struct("a.place", "a.set_id")).alias("hub"))
+    earlier = F.col("a.place") < F.struct("b.doc_id", "b.line")
+    hubs = (first.join(frequent.alias("b"), "token")
+            .where(earlier & (F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b"))
+            .groupBy(F.col("b.set_id").alias("b")).agg(F.min(F.struct(_differ("a", "b").alias("differ"), "a.set_id")).alias("hub"))
             .select(F.col("hub.set_id").alias("a"), "b"))
     done = _matched(hubs, firsts, docs).checkpoint()
 
