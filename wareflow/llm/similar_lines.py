@@ -20,7 +20,7 @@ Lines with equal token sets form a class, placed at its first line. A token that
 fewer than ``FREQUENT`` lines have makes a small group, whose lines are compared
 in one task, shortest first. Lines that share a frequent token are first compared
 with the likeliest of ``HUBS`` early lines that have it; only lines still unmatched
-are then joined with all their candidates, so a line with thousands of variants doesn't expand
+are then joined with all earlier candidates, so a line with thousands of variants doesn't expand
 into all pairs of them.
 """
 
@@ -250,15 +250,17 @@ def similar_sets(docs: DataFrame, firsts: DataFrame, counts) -> DataFrame:
         return _similar(found, firsts, docs).checkpoint()
 
 
-def _joined(small: DataFrame, large: DataFrame) -> DataFrame:
+def _joined(small: DataFrame, large: DataFrame, later: str) -> DataFrame:
     """Pairs of set ids of ``small`` and as large or larger ones of ``large``
-    that share a token and may be similar enough."""
+    that share a token and may be similar enough. ``later`` tells which of the
+    two, "a" for the small one or "b", has its first line after the other's."""
     # Sizes within the limit are in the same band or the next.
     band = F.floor(F.log("size") / F.log(F.lit(100 / PERCENT + 0.001)))
     short = F.col("at") <= F.col("size") - F.ceil(F.col("size") * (2 * PERCENT / (100 + PERCENT)) - 1e-9)
     small = small.where(short).withColumn("band", F.explode(F.array(band, band + 1)))
     return (small.alias("a").join(large.withColumn("band", band).alias("b"), ["token", "band"])
-            .where((F.col("a.size") <= F.col("b.size")) & (F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b"))
+            .where((F.col("a.size") <= F.col("b.size")) & _possible("a", "b")
+                   & (F.col(f"{later}.kept") > F.col(f"{'b' if later == 'a' else 'a'}.kept")))
             .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
 
 
@@ -277,9 +279,11 @@ def _similar(found: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
             .select(F.col("hub.set_id").alias("a"), "b"))
     done = _matched(hubs, firsts, docs).checkpoint()
 
-    frequent = frequent.select(columns).join(done.withColumn("done", F.lit(True)), "set_id", "left")
-    left, matched = frequent.where("done IS NULL"), frequent.where("done")
-    pairs = _joined(frequent, left).unionByName(_joined(left, matched))
+    # A line goes for an earlier one only, so the first lines of a group are not
+    # joined with the many that follow them.
+    frequent = frequent.select(columns).join(firsts, "set_id")
+    left = frequent.join(done, "set_id", "left_anti")
+    pairs = _joined(frequent, left, "b").unionByName(_joined(left, frequent, "a"))
     return done.unionByName(_matched(pairs.unionByName(near).distinct(), firsts, docs)).distinct()
 
 
