@@ -2,8 +2,8 @@
 
 Each item's events are ordered by event time with explicit tie-breaks so the
 result is the same on every run. Neighbouring events come from ``lag`` and
-``lead`` over a window partitioned by item, which Spark evaluates after one
-shuffle on ``shk_id`` and a sort within each partition.
+``lead``. ``with_neighbours`` sorts each hour of an item by itself; moves and
+paths between warehouses sort an item's events in one task.
 """
 
 from __future__ import annotations
@@ -34,19 +34,43 @@ def item_window(order: Sequence[str | Column] = CLEAN_ORDER) -> Window:
     return Window.partitionBy("shk_id").orderBy(*cols)
 
 
-def with_neighbours(df: DataFrame, order: Sequence[str | Column] = CLEAN_ORDER,
+def with_neighbours(df: DataFrame, order: Sequence[str] = CLEAN_ORDER,
                     prev: Sequence[str] = (), nxt: Sequence[str] = (),
-                    seq: str | None = None) -> DataFrame:
-    """Add ``prev_<c>`` / ``next_<c>`` of the item's neighbouring events."""
-    w = item_window(order)
-    out = df
-    for c in prev:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    for c in nxt:
-        out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-    if seq:
-        out = out.withColumn(seq, F.row_number().over(w))
-    return out
+                    known: Sequence[str] = (), seq: str | None = None) -> DataFrame:
+    """Add ``prev_<c>`` / ``next_<c>`` of the item's neighbouring events,
+    ``known_<c>``, the next value that is not NULL, and the position ``seq``.
+
+    ``order`` starts with ``dt``; it and ``shk_id`` are never NULL. Events are
+    sorted within each hour of an item, so an item with a large share of all
+    events is spread over many tasks. One row per item and hour then links
+    neighbouring hours.
+    """
+    up = [F.col(c).asc_nulls_first() for c in order]
+    down = [F.col(c).desc_nulls_last() for c in order]
+    before = (Window.unboundedPreceding, -1)
+    hour, item = Window.partitionBy("shk_id", "_hour"), Window.partitionBy("shk_id")
+    exists = F.lit(True).alias("exists")
+    left, right = F.struct(exists, *prev), F.struct(exists, *nxt)
+    rows = df.withColumn("_hour", F.date_trunc("hour", "dt")).select(
+        "*", F.row_number().over(hour.orderBy(*up)).alias("_at"),
+        F.lag(left).over(hour.orderBy(*up)).alias("_prev"),
+        F.lead(right).over(hour.orderBy(*up)).alias("_next"),
+        F.first(right).over(hour.orderBy(*up)).alias("_first"),
+        *[F.first(c, True).over(hour.orderBy(*up)).alias(f"_first_{c}") for c in known],
+        *[F.last(c, True).over(hour.orderBy(*down).rowsBetween(*before)).alias(f"_known_{c}") for c in known])
+    hours = rows.where("_next IS NULL").select(
+        "shk_id", "_hour",
+        F.coalesce(F.sum("_at").over(item.orderBy("_hour").rowsBetween(*before)), F.lit(0)).alias("_before"),
+        F.lag(left).over(item.orderBy("_hour")).alias("_hour_prev"),
+        F.lead("_first").over(item.orderBy("_hour")).alias("_hour_next"),
+        *[F.last(f"_first_{c}", True).over(item.orderBy(F.desc("_hour")).rowsBetween(*before)).alias(f"_later_{c}")
+          for c in known])
+    return rows.join(hours, ["shk_id", "_hour"]).select(
+        *df.columns,
+        *[F.coalesce("_prev", "_hour_prev")[c].alias(f"prev_{c}") for c in prev],
+        *[F.coalesce("_next", "_hour_next")[c].alias(f"next_{c}") for c in nxt],
+        *[F.coalesce(f"_known_{c}", f"_later_{c}").alias(f"known_{c}") for c in known],
+        *([(F.col("_before") + F.col("_at")).alias(seq)] if seq else []))
 
 
 def warehouse_moves(states: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from wareflow.operators.sequences import (
 )
 from wareflow.operators.sketches import approx_distinct
 from wareflow.schemas import STATE_COLUMNS
+from wareflow.session import run_folder
 from wareflow.sources.tables import read_table
 
 # The data set's clock: the moment the reports look back from.
@@ -316,6 +317,31 @@ FROM (SELECT *, (epoch_ms(lead(dt) OVER ({_CLEAN_WINDOW_SQL})) - epoch_ms(dt)) /
 WHERE dwell IS NOT NULL GROUP BY 1, 2
 """
 
+
+def hot_item_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Intervals, next known state and dwell time of each event of a log in
+    which one item holds a large share of all events. Also writes the
+    transition counts and the dwell times per warehouse and state."""
+    states = read_table(spark, folder, "hot_item_states")
+    target = run_folder(spark, "hot_item_sequences")
+    transitions(states).write.parquet(f"{target}/transitions")
+    dwell_summary(states).write.parquet(f"{target}/dwell_times")
+    events = with_neighbours(clean_log(states), nxt=["dt"], known=["state_id"], seq="seq")
+    return events.select(
+        "shk_id", F.col("seq").cast("int").alias("seq"), "wh_id", "state_id", "is_deleted",
+        F.col("dt").alias("valid_from"), F.col("next_dt").alias("valid_to"),
+        F.when(F.col("state_id").isNotNull(), F.col("known_state_id")).alias("next_state"),
+        ((F.unix_micros("next_dt") - F.unix_micros("dt")) / 1e6).alias("dwell_seconds"))
+
+
+HOT_ITEM_SEQUENCES_SQL = f"""
+SELECT shk_id, CAST(row_number() OVER w AS INTEGER) AS seq, wh_id, state_id, is_deleted,
+       dt AS valid_from, lead(dt) OVER w AS valid_to,
+       CASE WHEN state_id IS NOT NULL THEN lead(state_id IGNORE NULLS) OVER w END AS next_state,
+       (epoch_us(lead(dt) OVER w) - epoch_us(dt)) / 1000000.0 AS dwell_seconds
+FROM ({_CLEAN_SQL.replace("item_states", "hot_item_states")}) WINDOW w AS ({_CLEAN_WINDOW_SQL})
+"""
+
 # Rank accuracy of the approximate quantiles: 1 / accuracy of n.
 QUANTILE_ACCURACY = 10_000
 
