@@ -35,6 +35,28 @@ def test_repeated_passages_are_cut_and_the_rest_stays(spark):
         assert r.first_docs[:1] == ([r.doc_id % 4] if later else [])
 
 
+def test_no_passage_of_51_words_is_missed(spark):
+    rng = random.Random(51)
+    passages = [prose(rng, 51) for _ in range(400)]
+    own = [(prose(rng, 30), prose(rng, 30)) for _ in range(800)]
+    rows = [(i, f"{a} {passages[i % 400]} {b}") for i, (a, b) in enumerate(own)]
+    found = repeated_passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    for r in found.collect():
+        a, b = own[r.doc_id]
+        assert " ".join(r.text.split()) == (f"{a} {b}" if r.doc_id >= 400 else rows[r.doc_id][1])
+        assert r.n_shared >= len(passages[r.doc_id % 400])
+        assert r.first_docs == ([r.doc_id - 400] if r.doc_id >= 400 else [])
+
+
+def test_a_text_that_repeats_itself_keeps_its_beginning(spark):
+    rng = random.Random(6)
+    once = prose(rng, 60) + "\n"
+    rows = [(0, once * 5), (1, "漢字仮名交文" * 100), (2, "x" * 5000), (3, prose(rng, 20) + " " + "é漢🙂" * 60)]
+    texts = {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[0] == once and all(texts[i] and rows[i][1].startswith(texts[i][:20]) for i in texts)
+
+
 def test_passages_of_odd_rows(spark):
     rows = {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(odd_documents(spark)).collect()}
     assert len(rows) == len(ODD_TEXTS) and rows[0] is None and rows[3] == rows[4] == "one"
