@@ -94,6 +94,12 @@ def test_main_text_drops_template_and_marked_branches(spark):
     assert main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_a_menu_full_of_unclosed_tags_ends_at_its_end_tag(spark):
+    html = "<body><nav>" + "<font><b>menu " * 3000 + "</nav><p>The article.</p></body>"
+    df = spark.createDataFrame([("http://old.example/", html)], "url string, html string")
+    assert main_text.extract_main_text(df).first().main_text == "The article."
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

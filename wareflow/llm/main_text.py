@@ -51,6 +51,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.template, self.blocks, self.layouts = template, [], {}
         self.open = [("", 0, False, False)]  # tag, node, skipped, in the article
+        self.places: dict[str, list[int]] = {}  # of each tag in ``open``, so that any depth is found at once
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -81,6 +82,7 @@ class _Page(HTMLParser):
         self.layouts.setdefault(above, []).append(style)
         skipped |= (tag in SKIPPED or node in self.template
                     or tag not in ("html", "body", "main", "article") and not NAMED.isdisjoint(re.split(r"[^a-z]+", marks.lower())))
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, node, skipped, main or tag in ("article", "main")))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -88,12 +90,12 @@ class _Page(HTMLParser):
 
     def leave(self, tag: str, within: set) -> None:
         """Close the innermost ``tag`` unless one of ``within`` is open in it."""
-        for at in range(len(self.open) - 1, max(0, len(self.open) - 100), -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                return
-            if self.open[at][0] in within:
-                return
+        last = lambda t: (self.places.get(t) or [0])[-1]
+        at = last(tag)
+        if at and all(last(t) <= at for t in within):
+            for other, *_ in self.open[at:]:
+                self.places[other].pop()
+            del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
