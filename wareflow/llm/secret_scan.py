@@ -2,12 +2,11 @@
 
 Known forms are assignments to names such as ``password``, access key ids, and
 long runs of hexadecimal digits. Beyond them, every string of 20 or more key
-characters that holds a digit and a letter is a candidate. A window of 20
-characters slides over it; counts of the characters are updated by the one that
+characters is a candidate. A window of 20 characters slides over it; counts of the characters are updated by the one that
 enters and the one that leaves, and with them the Shannon entropy. The highest
 entropy of any window decides, by a threshold for the class of characters the
-string is made of. Forms on the allow list (UUIDs, dates with times, words
-joined by signs) are never reported.
+string is made of. Forms on the allow list (UUIDs, dates with times, words and
+short numbers joined by signs or capitals) are never reported.
 
 Everything is built from Spark's column functions. Positions count code points;
 ``end`` is exclusive. Null and empty texts have no secrets.
@@ -25,15 +24,20 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+_DATE = (r"(?:19|20)[0-9]{2}-?(?:0[1-9]|1[0-2])-?(?:0[1-9]|[12][0-9]|3[01])"
+         r"(?:[T_-]?(?:[01][0-9]|2[0-3])-?[0-5][0-9](?:-?[0-5][0-9](?:-?[0-9]{1,9})?)?Z?)?")
+_JOINED = r"(?:[A-Za-z][a-z]{0,23}(?:[A-Z][a-z]{2,18})*|[A-Z]{1,24}|[0-9]{1,4})(?![A-Za-z0-9])"
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-]?[0-9-]*Z?$",
-    r"^([A-Za-z]+|[0-9]{1,4})([/_=+-]+([A-Za-z]+|[0-9]{1,4}))*[/_=+-]*$",
+    rf"^(?:{_DATE}(?:[/_=+-]++|$))++$",
+    rf"^[/_=+-]*+{_JOINED}(?:[/_=+-]++{_JOINED})++[/_=+-]*+$",
+    r"^[/_=+-]*+[A-Za-z][a-z]{1,18}(?:[A-Z][a-z]{2,18})++[/_=+-]*+$",
 ]
 WINDOW = 20
 #: Bits a character: at most 3.32 for ten digits, 4 for hexadecimal digits and
-#: 4.32 for twenty different characters.
-THRESHOLDS = {r"^[0-9]+$": 9.0, r"^[0-9a-fA-F]+$": 3.0, r"": 3.7}
+#: 4.32 for twenty different characters. Of random strings of 20 digits, over 95 %
+#: reach 2.6. Long words of one case stay below 3.6.
+THRESHOLDS = {r"^[0-9/_=+-]+$": 2.6, r"^[0-9a-fA-F]+$": 3.0, r"^([A-Za-z][a-z]+|[A-Z]+)$": 3.6, r"": 3.7}
 
 SPAN = "struct<start: int, rank: int, kind: string, end: int>"
 
@@ -61,23 +65,26 @@ def highest_entropy(string: Column) -> Column:
     """Highest Shannon entropy, in bits a character, of any ``WINDOW``
     neighbouring characters of an ASCII string; of all if it is shorter."""
     codes = F.transform(F.split(string, ""), lambda c: F.ascii(c))
+    gone = F.slice(F.concat(F.array_repeat(F.lit(-1), WINDOW), codes), 1, F.size(codes))
+    # Paired once, so that no step has to take the string apart again.
+    steps = F.zip_with(codes, gone, lambda c, g: F.struct(c.alias("enters"), g.alias("leaves")))
     weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-    state = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0).alias("size"),
+                     F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+    bits = lambda total, size: F.log2(size.cast("double")) - total / size
 
-    def slide(s: Column, i: Column) -> Column:
-        enters, leaves = F.get(codes, i), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1)
-        same = enters == leaves
+    def slide(s: Column, x: Column) -> Column:
+        enters, leaves = x["enters"], x["leaves"]
         more = F.get(s["counts"], enters)
-        less = F.coalesce(F.get(s["counts"], F.when(leaves >= 0, leaves)), F.lit(0))
-        total = F.when(same, s["sum"]).otherwise(
+        less = F.when(leaves >= 0, F.get(s["counts"], leaves)).otherwise(0)
+        total = F.when(enters == leaves, s["sum"]).otherwise(
             s["sum"] + weight(more + 1) - weight(more) + weight(less - 1) - weight(less))
-        size = F.least(i + 1, F.lit(WINDOW)).cast("double")
+        size = F.least(s["size"] + 1, F.lit(WINDOW))
         counts = F.transform(s["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int"))
-        return F.struct(counts.alias("counts"), total.alias("sum"),
-                        F.when((i >= WINDOW - 1) | (i == F.char_length(string) - 1),
-                               F.greatest(s["best"], F.log2(size) - total / size)).otherwise(s["best"]).alias("best"))
+        return F.struct(counts.alias("counts"), size.alias("size"), total.alias("sum"),
+                        F.when(size == WINDOW, F.greatest(s["best"], bits(total, size))).otherwise(0.0).alias("best"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.char_length(string) - 1), state, slide, lambda s: s["best"])
+    return F.aggregate(steps, start, slide, lambda s: F.when(s["size"] < WINDOW, bits(s["sum"], s["size"])).otherwise(s["best"]))
 
 
 def _is_random(string: Column) -> Column:
@@ -87,7 +94,7 @@ def _is_random(string: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed |= string.rlike(pattern)
-    return string.rlike("[0-9]") & string.rlike("[A-Za-z]") & ~allowed & (highest_entropy(string) >= limit)
+    return ~allowed & (highest_entropy(string) >= limit)
 
 
 def secret_spans(text: Column) -> Column:
