@@ -33,9 +33,10 @@ MAX_IS_DELETED = 65_535
 MAX_WH_ID = 4_294_967_295
 
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-_MESSAGE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
-_INTEGER_TEXT = r"^[+-]?\d+$"
+# ``\z`` is the very end of a text; ``$`` would let a final line break through.
+_MESSAGE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?\z"
+_INTEGER_TEXT = r"^[+-]?\d+\z"
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 

@@ -37,6 +37,7 @@ _DDL = {
     "serving_rows": "index BIGINT, wh_id BIGINT, dt_date TIMESTAMP, total_qty_export BIGINT",
     "stage_rows": "shk_id BIGINT, state_id STRING, wh_id BIGINT, dt TIMESTAMP, dt_load TIMESTAMP",
     "current_rows": "shk_id BIGINT, state_id STRING, wh_id BIGINT, dt TIMESTAMP, dt_load TIMESTAMP",
+    "layer_loads": "shk_id BIGINT, state_id STRING, wh_id BIGINT, dt TIMESTAMP, dt_load TIMESTAMP",
 }
 
 SCHEMAS: dict[str, StructType] = {k: schema_of(v) for k, v in _DDL.items()}
