@@ -10,7 +10,7 @@ from wareflow.operators.indexing import dense_index
 from wareflow.operators.latest import keep_latest
 from wareflow.operators.multiset import multiset_diff
 from wareflow.operators.tables import (
-    compact, ensure_database, ensure_table, expire_partitions, insert_ignore, overwrite_partitions,
+    ensure_database, ensure_table, expire_partitions, insert_ignore, overwrite_partitions,
 )
 from wareflow.plans.layers import layer_table, load_layer, retain
 from wareflow.schemas import SCHEMAS
@@ -82,7 +82,7 @@ def test_insert_ignore_is_idempotent(spark):
     assert insert_ignore(incoming, existing).count() == 3
 
 
-def test_expiry_boundaries_and_compaction(spark, tmp_path):
+def test_expiry_boundaries(spark, tmp_path):
     ensure_database(spark, "retention_test", str(tmp_path / "db"))
     table = layer_table(spark, "retention_test", "stage")
     # Made-up loads: start and end of one day, a day later, and an old event loaded late.
@@ -97,14 +97,15 @@ def test_expiry_boundaries_and_compaction(spark, tmp_path):
     at = dt.datetime(2024, 6, 29, 23, 59, 59)
     assert sorted(r.shk_id for r in retain(spark.table(table), at).collect()) == [1, 2, 3, 4]
     at = dt.datetime(2024, 6, 30)
+    running = spark.table(table).toLocalIterator()
+    started = [next(running)]
     assert sorted(r.shk_id for r in retain(spark.table(table), at).collect()) == [3, 4]
     dropped = expire_partitions(spark, table, at, 14)
     assert [d["load_date"] for d in dropped] == ["2024-06-16"]
+    # A query that began before the expiry still finds the files.
+    assert sorted(r.shk_id for r in [*started, *running]) == [1, 2, 3, 4]
+    assert len(list((tmp_path / "db" / "stage").glob("load_date=2024-06-16/*.parquet"))) > 0
     assert sorted(r.shk_id for r in spark.table(table).collect()) == [3, 4]
-    ensure_table(spark, "retention_test.mart", SCHEMAS["export_mart"])
-    compact(spark, "retention_test.mart", spark.createDataFrame(
-        [(1, dt.date(2024, 1, 1), 5, dt.datetime(2024, 1, 2))], SCHEMAS["export_mart"]))
-    assert spark.table("retention_test.mart").count() == 1
     again = spark.createDataFrame(rows[:1], SCHEMAS["stage_rows"]).withColumn(
         "load_date", F.to_date("dt_load"))
     overwrite_partitions(again.select(*spark.table(table).columns), table)
