@@ -14,6 +14,11 @@ from wareflow.schemas import SCHEMAS
 from wareflow.session import use_utc
 
 
+# Input of one micro-batch of a file stream, so that a backlog is read in bounded
+# batches.
+BATCH_BYTES = 8 << 30
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -51,7 +56,7 @@ def stream_table(
     name: str,
     schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """The table as a file stream: each new Parquet file is new input.
 
@@ -65,8 +70,8 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_bytes_per_trigger:
+    elif max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if _is_file(spark, path):
         return spread(reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder))
-    return reader.parquet(path)
+    return reader.parquet(path).select(*schema.names)
