@@ -57,10 +57,21 @@ def encode_state_message(
     wh_id: Column | str = "wh_id",
 ) -> Column:
     """One JSON object per row, fields in message order; NULL state is ``null``."""
+    return encode_state_message_at(format_message_time(dt), shk_id, is_deleted, state_id, wh_id)
+
+
+def encode_state_message_at(
+    dt_text: Column,
+    shk_id: Column | str = "shk_id",
+    is_deleted: Column | str = "is_deleted",
+    state_id: Column | str = "state_id",
+    wh_id: Column | str = "wh_id",
+) -> Column:
+    """The same for an event time that is message time text already."""
     return F.to_json(
         F.struct(
             _c(shk_id).alias("shk_id"),
-            format_message_time(dt).alias("dt"),
+            dt_text.alias("dt"),
             _c(is_deleted).alias("is_deleted"),
             _c(state_id).alias("state_id"),
             _c(wh_id).alias("wh_id"),
