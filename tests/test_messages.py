@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.rules import message_outcome
 from wareflow.functions.times import format_epoch_ns
-from wareflow.functions.messages import STATE_MESSAGE_DDL, decode_state_messages
+from wareflow.functions.csvlines import parse_lines
+from wareflow.functions.messages import STATE_MESSAGE_DDL, classify_payloads, decode_state_messages
 from wareflow.plans import feed
 
 
@@ -104,3 +105,14 @@ def test_text_around_one_json_value_is_rejected(spark):
 def test_epoch_nanoseconds_are_cut(spark):
     df = spark.createDataFrame([(1_700_000_000_123_999_999,)], "ns long")
     assert df.select(format_epoch_ns("ns")).first()[0].endswith(".123")
+
+
+def test_a_final_line_break_is_part_of_a_value(spark):
+    # Made-up message, payload and line, each with a line break too many.
+    value = b'{"shk_id":1,"dt":"2024-01-01 00:00:00\\n","is_deleted":0,"wh_id":2}'
+    assert decode_state_messages(spark.createDataFrame([(value,)], "value binary")).first().reason == "bad_type"
+    bodies = [('[{"wh_id":"5%s"}]' % end,) for end in ("", "\\n")]
+    statuses = [r.status for r in classify_payloads(spark.createDataFrame(bodies, "body string"), "body").collect()]
+    assert statuses == ["ok", "rejected"]
+    lines = [("1,RCV,2,2024-01-01 00:00:00" + end,) for end in ("\r", "\r\r")]
+    assert [r.kind for r in parse_lines(spark.createDataFrame(lines, "line string")).collect()] == ["data", "invalid"]

@@ -2,8 +2,7 @@
 
 Each item's events are ordered by event time with explicit tie-breaks so the
 result is the same on every run. Neighbouring events come from ``lag`` and
-``lead``. ``with_neighbours`` sorts each hour of an item by itself; moves and
-paths between warehouses sort an item's events in one task.
+``lead`` within each hour of an item, and from the hours before and after it.
 """
 
 from __future__ import annotations
@@ -29,11 +28,6 @@ def clean_log(states: DataFrame) -> DataFrame:
     )
 
 
-def item_window(order: Sequence[str | Column] = CLEAN_ORDER) -> Window:
-    cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    return Window.partitionBy("shk_id").orderBy(*cols)
-
-
 def with_neighbours(df: DataFrame, order: Sequence[str] = CLEAN_ORDER,
                     prev: Sequence[str] = (), nxt: Sequence[str] = (),
                     known: Sequence[str] = (), seq: str | None = None) -> DataFrame:
@@ -51,19 +45,24 @@ def with_neighbours(df: DataFrame, order: Sequence[str] = CLEAN_ORDER,
     hour, item = Window.partitionBy("shk_id", "_hour"), Window.partitionBy("shk_id")
     exists = F.lit(True).alias("exists")
     left, right = F.struct(exists, *prev), F.struct(exists, *nxt)
-    rows = df.withColumn("_hour", F.date_trunc("hour", "dt")).select(
+    events = df.withColumn("_hour", F.date_trunc("hour", "dt"))
+    rows = events.select(
         "*", F.row_number().over(hour.orderBy(*up)).alias("_at"),
         F.lag(left).over(hour.orderBy(*up)).alias("_prev"),
         F.lead(right).over(hour.orderBy(*up)).alias("_next"),
-        F.first(right).over(hour.orderBy(*up)).alias("_first"),
-        *[F.first(c, True).over(hour.orderBy(*up)).alias(f"_first_{c}") for c in known],
         *[F.last(c, True).over(hour.orderBy(*down).rowsBetween(*before)).alias(f"_known_{c}") for c in known])
-    hours = rows.where("_next IS NULL").select(
+    # Structs compare field by field with NULL first, as the windows do.
+    place = [F.col(c).alias(f"_{k}") for k, c in enumerate(order)]
+    edges = events.groupBy("shk_id", "_hour").agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.max(F.struct(*place, left.alias("edge"))).alias("_last"), F.min(F.struct(*place, right.alias("edge"))).alias("_first"),
+        *[F.min(F.when(F.col(c).isNotNull(), F.struct(*place, F.col(c).alias("edge")))).alias(f"_first_{c}") for c in known])
+    hours = edges.select(
         "shk_id", "_hour",
-        F.coalesce(F.sum("_at").over(item.orderBy("_hour").rowsBetween(*before)), F.lit(0)).alias("_before"),
-        F.lag(left).over(item.orderBy("_hour")).alias("_hour_prev"),
-        F.lead("_first").over(item.orderBy("_hour")).alias("_hour_next"),
-        *[F.last(f"_first_{c}", True).over(item.orderBy(F.desc("_hour")).rowsBetween(*before)).alias(f"_later_{c}")
+        F.coalesce(F.sum("_events").over(item.orderBy("_hour").rowsBetween(*before)), F.lit(0)).alias("_before"),
+        F.lag("_last.edge").over(item.orderBy("_hour")).alias("_hour_prev"),
+        F.lead("_first.edge").over(item.orderBy("_hour")).alias("_hour_next"),
+        *[F.last(f"_first_{c}.edge", True).over(item.orderBy(F.desc("_hour")).rowsBetween(*before)).alias(f"_later_{c}")
           for c in known])
     return rows.join(hours, ["shk_id", "_hour"]).select(
         *df.columns,
@@ -80,24 +79,16 @@ def warehouse_moves(states: DataFrame) -> DataFrame:
     same warehouse are one stop of the item's path, so a move is exactly a
     change of ``wh_id`` between neighbouring events.
     """
-    w = item_window(("dt", "wh_id"))
-    return (
-        states.select("shk_id", "dt", "wh_id")
-        .withColumn("from_wh", F.lag("wh_id").over(w))
-        .where(F.col("from_wh").isNotNull() & (F.col("from_wh") != F.col("wh_id")))
-        .select("shk_id", "from_wh", F.col("wh_id").alias("to_wh"), "dt")
-    )
+    events = with_neighbours(states.select("shk_id", "dt", "wh_id"), ("dt", "wh_id"), prev=["wh_id"])
+    return events.where(F.col("prev_wh_id") != F.col("wh_id")).select(
+        "shk_id", F.col("prev_wh_id").alias("from_wh"), F.col("wh_id").alias("to_wh"), "dt")
 
 
 def warehouse_paths(states: DataFrame) -> DataFrame:
     """One row per item with the warehouses it passed through, consecutive
     repeats collapsed, and ``hops`` = stops - 1."""
-    w = item_window(("dt", "wh_id"))
-    stops = (
-        states.select("shk_id", "dt", "wh_id")
-        .withColumn("_prev", F.lag("wh_id").over(w))
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("wh_id")))
-    )
+    events = with_neighbours(states.select("shk_id", "dt", "wh_id"), ("dt", "wh_id"), prev=["wh_id"])
+    stops = events.where(F.col("prev_wh_id").isNull() | (F.col("prev_wh_id") != F.col("wh_id")))
     paths = stops.groupBy("shk_id").agg(
         F.array_sort(F.collect_list(F.struct("dt", "wh_id"))).alias("_stops")
     )
