@@ -1,21 +1,30 @@
 """Personal data in texts, and the terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
-form. They are the protected entities. A term near an entity may reveal it even
-when the entity itself is removed. How strongly is measured on the corpus: the
-pointwise mutual information of term and entity, as a share of the information
-that the entity carries. It is 1 when the term never occurs without the entity.
-Terms at or above ``DISCLOSURE``, seen with the entity in ``SUPPORT`` different
-texts at least, are marked as well, wherever they stand near it.
+form. They are the protected entities. A term may reveal them even when they are
+removed. How strongly is measured on the whole corpus: the pointwise mutual
+information of a term and a kind of entity in one text, as a share of the
+information that the kind carries. It is 1 when the term never occurs without
+such an entity. Values are mostly seen once or twice, so they are estimated by
+their kind. Terms at or above ``DISCLOSURE``, seen with an entity in ``SUPPORT``
+texts at least that are not all the same, are marked wherever they stand.
 
 ``redact`` replaces entities by their kind and revealing terms by ``[term]``.
-Positions count code points; ends are exclusive. Null texts hold nothing.
+Positions count code points; ends are exclusive. Null and empty texts hold
+nothing, repeated rows get the same spans, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import uuid
+import zlib
+from bisect import bisect_left
+from collections.abc import Callable
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +35,10 @@ from wareflow.sources.tables import read_table
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ["email", "ip", "card", "phone", "term"]
-NEAR = 8
 SUPPORT = 3
 DISCLOSURE = 0.8
+#: Size of the filter that finds the few words of a text to look up, in bits.
+FILTER_BITS = 1 << 24
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -71,64 +81,93 @@ def entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-_SPAN = StructType([StructField("start", IntegerType()), StructField("kind", IntegerType()),
-                    StructField("end", IntegerType()), StructField("value", StringType()),
-                    StructField("entity", StringType())])
+_SPANS = ArrayType(StructType([StructField(n, IntegerType()) for n in ("start", "kind", "end")]))
+_SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
 
 
-@F.arrow_udf(ArrayType(_SPAN))
+@F.arrow_udf(_SPANS)
 def _find(texts: pa.Array) -> pa.Array:
-    """Entities, and the terms up to ``NEAR`` words around each."""
-    out = []
-    for text in texts.to_pylist():
-        spans = {}
-        found = entities(text or "")
-        for start, kind, end in found:
-            value = text[start:end].lower()
-            spans[start, kind, end, value, value] = None
-            before = list(_TERM.finditer(text, max(0, start - 40 * NEAR), start))[-NEAR:]
-            after = list(_TERM.finditer(text, end, end + 40 * NEAR))[:NEAR]
-            for m in (*before, *after):
-                if not any(a < m.end() and m.start() < b for a, _, b in found[:1000]):
-                    spans[m.start(), 4, m.end(), m[0].lower(), value] = None
-        out.append([dict(zip(("start", "kind", "end", "value", "entity"), s)) for s in spans])
-    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()),
-                                             ("value", pa.string()), ("entity", pa.string())])))
-
-
-def revealing_terms(spans: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(value, entity)`` of the terms that give an entity away, by counts over
-    all different texts. ``spans`` has ``text_id``, kind, value and entity."""
-    together = (spans.where("kind = 4").select("text_id", "value", "entity").distinct()
-                .groupBy("value", "entity").agg(F.count("*").alias("both")).where(F.col("both") >= SUPPORT).checkpoint())
-    carriers = (spans.where("kind < 4").select("text_id", "entity").distinct().groupBy("entity")
-                .agg(F.count("*").alias("with_entity")))
-    if together.isEmpty():
-        return together.select("value", "entity")
-    texts = docs.select("text").where("text IS NOT NULL").distinct()
-    terms = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("value"))
-    common = (terms.join(together.select("value").distinct(), "value", "left_semi")
-              .groupBy("value").agg(F.count("*").alias("with_term")))
-    total = F.lit(float(max(texts.count(), 2)))
-    informed = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
-    carried = F.log(total / F.col("with_entity"))
-    return (together.join(common, "value").join(carriers, "entity")
-            .where((carried > 0) & (informed >= DISCLOSURE * carried)).select("value", "entity"))
+    found = [[{"start": a, "kind": k, "end": b} for a, k, b in entities(t.as_py() or "")] for t in texts]
+    return pa.array(found, _SPAN_TYPE)
+
+
+def revealing_terms(texts: DataFrame) -> DataFrame:
+    """``(term)`` of the terms that give entities away, from ``texts(text_id, text,
+    found)``. Texts are counted once per word before anything is joined or
+    shuffled; the count of the empty word is that of all texts."""
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.filter(
+        F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.char_length(w) >= 3)))
+    held = {f"k{k}": F.array_contains("found.kind", k).cast("int") for k in range(len(KINDS) - 1)}
+    holder = F.when(F.size("found") > 0, F.col("text_id"))
+    counts = (texts.where("text IS NOT NULL").select(holder.alias("holder"), *[c.alias(n) for n, c in held.items()],
+                                                      F.explode(words).alias("term"))
+              .groupBy("term").agg(F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in held],
+                                   (F.min("holder") != F.max("holder")).alias("differ"))
+              .where(F.greatest(*held) >= SUPPORT)).checkpoint()
+    total = counts.where("term = ''").first()
+    reveals = F.lit(False)
+    for name in held:
+        if total and 0 < total[name] < total.n:
+            carried = math.log(total.n / total[name])
+            told = F.log(F.col(name) * total.n / (F.col("n") * total[name]))
+            reveals = reveals | ((F.col(name) >= SUPPORT) & (told >= DISCLOSURE * carried))
+    return counts.where(reveals & F.col("differ") & (F.col("term") != "")).select("term")
+
+
+def _candidates(terms: DataFrame) -> Callable[[Column, Column], Column]:
+    """Finds the words of a text outside its entities that may be in ``terms``: all
+    that are, and a few others. What it sends to the tasks has a fixed size."""
+    place = F.crc32(F.encode("term", "UTF-8")) % FILTER_BITS
+    rows = terms.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    shared = terms.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("array<struct<start:int,end:int,term:string>>")
+    def find(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        held = shared.value
+
+        def may_be(word: str) -> bool:
+            at = zlib.crc32(word.encode()) % FILTER_BITS
+            return bool(held[at >> 6] >> (at & 63) & 1)
+
+        out = []
+        for text, found in zip(texts, spans):
+            text = text.as_py() or ""
+            known = {w for w in set(_TERM.findall(text)) if may_be(w.lower())}
+            entity_spans = [(s["start"], s["end"]) for s in found.as_py() or ()] if known else []
+            starts = [a for a, _ in entity_spans]
+            # Spans of different kinds may overlap, so the furthest end so far counts.
+            ends = list(accumulate((b for _, b in entity_spans), max))
+            places = []
+            for m in _TERM.finditer(text) if known else ():
+                before = bisect_left(starts, m.end())
+                if m[0] in known and not (before and ends[before - 1] > m.start()):
+                    places.append({"start": m.start(), "end": m.end(), "term": m[0].lower()})
+            out.append(places)
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("term", pa.string())])))
+    return find
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``personal``: an array of (start, kind number, end), sorted.
-    A column of that name is replaced; repeated rows get the same spans."""
+    A column of that name is replaced."""
     work_root(docs.sparkSession)
     docs = docs.drop("personal")
-    holders = docs.select(F.xxhash64("text").alias("text_id"), _find(F.col("text")).alias("found")).where(F.size("found") > 0)
-    spans = holders.dropDuplicates(["text_id"]).select("text_id", F.inline("found")).checkpoint()
-    told = spans.where("kind = 4").join(revealing_terms(spans, docs), ["value", "entity"], "left_semi")
-    marked = (spans.where("kind < 4").unionByName(told).groupBy(F.col("text_id").alias("_text"))
-              .agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end"))).alias("personal")))
-    return (docs.withColumn("_id", F.xxhash64("text")).join(marked, F.col("_id") == F.col("_text"), "left")
-            .withColumn("personal", F.coalesce("personal", F.array().cast("array<struct<start:int,kind:int,end:int>>")))
-            .drop("_id", "_text"))
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text", _find(F.col("text")).alias("found"))
+    terms = revealing_terms(texts)
+    if terms.isEmpty():
+        return docs.withColumn("personal", _find(F.col("text")))
+    told = (texts.select("text_id", F.inline(_candidates(terms)(F.col("text"), F.col("found"))))
+            .join(terms, "term", "left_semi").groupBy("text_id")
+            .agg(F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("told")))
+    # A name of its own, so that no column of the documents can clash with it.
+    key = f"text_{uuid.uuid4().hex}"
+    told = told.withColumnsRenamed({"text_id": key, "told": f"{key}_told"})
+    marks = F.coalesce(F.col(f"{key}_told"), F.array().cast(_SPANS))
+    return (docs.withColumns({"personal": _find(F.col("text")), key: F.xxhash64("text")}).join(told, key, "left")
+            .withColumn("personal", F.array_sort(F.concat("personal", marks))).drop(key, f"{key}_told"))
 
 
 @F.arrow_udf(StringType())
