@@ -12,7 +12,8 @@ score, which unigram models take, gives other pieces.
 The finished words go to every task, as their number is bounded. Rarer words are
 segmented where they occur, by the same rule. Characters without a piece become
 one piece per byte. Encoding a null text gives null, an empty text no pieces;
-decoding gives the text back unchanged.
+decoding gives the text back unchanged. Repeated rows are encoded alike, and an
+empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -21,19 +22,24 @@ import heapq
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
+from wareflow.llm.textbytes import text_slices
 from wareflow.sources.tables import read_table
 
 FREQUENT = 50_000
 #: Longer words are left to the tasks, as the fold takes quadratic time.
 LONGEST = 40
+#: Rare words whose pieces a task remembers.
+KEPT_WORDS = 50_000
 SPACE = "▁"
 WORD = f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+"
 
@@ -148,31 +154,37 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     pieces = Pieces.load(model_file)
     known = docs.sparkSession.sparkContext.broadcast((pieces, frequent_words(docs, pieces)))
 
-    @F.arrow_udf("struct<pieces: array<int>, decoded: string>")
-    def both(texts: pa.Array) -> pa.Array:
+    docs = docs.drop("pieces", "decoded")
+    at = docs.columns.index("text")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, common = known.value
         find, rare = re.compile(WORD).findall, {}
-        flat, ends, decoded = array("i"), [0], []
         spelled = {i: p.encode() for p, i in table.ids.items()} | {i: bytes([b]) for b, i in enumerate(table.bytes)}
-        for text in texts.to_pylist():
-            ids = []
-            for word in find(SPACE + text.replace(" ", SPACE)) if text else ():
-                found = common.get(word) or rare.get(word)
-                if found is None:
-                    found = rare[word] = table.segment(word)
-                ids += found
-            if len(rare) > 200_000:
-                rare.clear()
-            flat.extend(ids)
-            ends.append(len(flat))
-            decoded.append(b"".join(map(spelled.__getitem__, ids)).decode().replace(SPACE, " ")[1:])
-        pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, np.int32)))
-        return pa.StructArray.from_arrays([pieces, pa.array(decoded, pa.string())], ["pieces", "decoded"],
-                                          mask=texts.is_null())
-
-    docs = docs.drop("pieces", "decoded")
-    return (docs.withColumn("_both", both(F.col("text")))
-            .select(*[f"`{c}`" for c in docs.columns], "_both.pieces", "_both.decoded"))
+        for batch in batches:
+            # About a megabyte of text at a time, so that a task never holds the
+            # pieces and the decoded texts of a whole batch.
+            for first, _, offsets in text_slices(batch.column(at)):
+                part = batch.slice(first, len(offsets) - 1)
+                flat, ends, decoded = array("i"), [0], []
+                for text in part.column(at):
+                    start = len(flat)
+                    for word in find(SPACE + text.as_py().replace(" ", SPACE)) if text.is_valid and text.as_py() else ():
+                        found = common.get(word) or rare.get(word)
+                        if found is None:
+                            found = rare[word] = table.segment(word)
+                        flat.extend(found)
+                    ends.append(len(flat))
+                    decoded.append(b"".join(map(spelled.__getitem__, flat[start:])).decode().replace(SPACE, " ")[1:])
+                if len(rare) > KEPT_WORDS:
+                    rare.clear()
+                gone = part.column(at).is_null()
+                pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, np.int32)), mask=gone)
+                texts = pa.array(decoded, pa.string(), mask=gone.to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_arrays([*part.columns, pieces, texts], [*part.schema.names, "pieces", "decoded"])
+
+    schema = StructType([*docs.schema.fields, StructField("pieces", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return docs.mapInArrow(work, schema)
 
 
 def encode_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
