@@ -1,5 +1,6 @@
 """Passages, quality, main text, pieces, benchmark overlap and the pipeline."""
 
+import math
 import os
 import random
 
@@ -100,6 +101,37 @@ def test_a_menu_full_of_unclosed_tags_ends_at_its_end_tag(spark):
     assert main_text.extract_main_text(df).first().main_text == "The article."
 
 
+def test_names_alone_do_not_decide_about_main_text(spark):
+    prices = "<p>Intro.</p><div class='share-price-table'><p>Prices rose by a tenth.</p></div><div class='comment-list'>I agree</div>"
+    teaser = "<article>Read more</article><div><p>The story itself, which is longer.</p></div>"
+    df = spark.createDataFrame([("http://a.example/", prices), ("http://b.example/", teaser)], "url string, html string")
+    texts = {r.url: r.main_text for r in main_text.extract_main_text(df).collect()}
+    assert texts == {"http://a.example/": "Intro.\n\nPrices rose by a tenth.",
+                     "http://b.example/": "Read more\n\nThe story itself, which is longer."}
+
+
+def test_template_of_a_large_site_by_plain_entropy(spark, monkeypatch):
+    # One host has most pages. The names of its boxes only tell which text varies how much.
+    html = "<body><div class=same>Same</div><div class=few>Kind {}</div><div class=own>Story {}</div></body>"
+    rows = [("http://big.example/", html.format(i % 2, i), i, "s") for i in range(64)] * 2
+    rows += [(f"http://small{i}.example/", html.format(1, i), i, "s") for i in range(8)]
+    df = spark.createDataFrame(rows, "url string, html string, nodes int, _site string")
+
+    def entropy(values):
+        shares = [values.count(v) / len(values) for v in set(values)]
+        return -sum(p * math.log(p) for p in shares) / math.log(len(values))
+
+    boxes = [["Same"] * 64, [f"Kind {i % 2}" for i in range(64)], [f"Story {i}" for i in range(64)]]
+    kept = [b for b in boxes if (1 - main_text.LAYOUT_SHARE) * entropy(b) >= main_text.LOW]
+    expected = sorted([("\n\n".join(b[i] for b in kept), i) for i in range(64)] * 2
+                      + [(f"Same\n\nKind 1\n\nStory {i}", i) for i in range(8)])
+    for sent in (main_text.SENT_NODES, -1):
+        monkeypatch.setattr(main_text, "SENT_NODES", sent)
+        found = main_text.extract_main_text(df)
+        assert found.columns == [*df.columns, "main_text"]
+        assert sorted((r.main_text, r.nodes) for r in found.collect()) == expected
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -4,31 +4,43 @@ The pages of a host are merged into one tree: elements with the same path of
 tags and classes are one node. Over the pages that have a node, the entropy of
 its layouts (the tags below it) and of its texts tells how much it matters. A
 node that looks and reads the same on most pages is part of the template; its
-branch is removed from every page. What HTML itself marks as no content (menus,
-headers, footers, asides, forms, scripts, styles) and elements whose class, id or
-role says so have no importance anywhere. If a page marks its article, only that
-is read.
+branch is removed from every page.
 
-Counts are taken per host and node, and only template nodes are joined back, so
-a host with a large share of all pages is no special case.
+A name that speaks of a menu, a notice or comments lowers the importance of its
+node by the share of such words in it: all of ``comment-list``, half of
+``share-price-table``. Elements that HTML itself defines as no content (menus,
+headers, footers, asides, forms, scripts, styles) have no importance anywhere. If
+a page marks its article and that holds most of what is left, only that is read.
+
+Pages are read twice, once for the digests of their nodes and once for their
+text. Only digests are shuffled: the template of each host is sent to the pages,
+or joined with them in ``SALTS`` parts of each host where templates are too large.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
+from wareflow.session import work_root
 from wareflow.sources.tables import read_table
 
 #: A node below this importance is template, if it is on so many different pages.
 LOW, PAGES = 0.3, 5
 LAYOUT_SHARE = 0.1
+#: How much of its importance a node loses that is named after boilerplate alone.
+NAME_SHARE = 0.8
+#: Up to so many template nodes, of eight bytes each, are sent to every task.
+SENT_NODES = 2_000_000
+SALTS = 32
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SKIPPED = {"nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "head", "title",
@@ -37,6 +49,9 @@ NAMED = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadc
          "complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "header", "menu", "modal", "nav",
          "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sidebar",
          "social", "sponsored", "subscribe", "widget"}
+#: Words that say how something is laid out, not what it is.
+ARRANGED = {"area", "bar", "block", "bottom", "box", "container", "inner", "item", "items", "left", "list", "outer",
+            "right", "section", "site", "slot", "top", "wrap", "wrapper"}
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre",
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", *SKIPPED}
@@ -44,12 +59,20 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd",
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 
 
+@lru_cache(maxsize=10_000)
+def _named(marks: str) -> float:
+    """The share of words for boilerplate in the name that has most of them."""
+    names = [[w for w in re.split(r"[^a-z]+", name.lower()) if w and w not in ARRANGED] for name in marks.split()]
+    return max((sum(w in NAMED for w in words) / len(words) for words in names if words), default=0.0)
+
+
 class _Page(HTMLParser):
-    """``blocks``: (node, text, in the article?); ``layouts``: tags below each node."""
+    """``blocks``: (node, text, in the article?); ``layouts``: tags below each
+    node; ``names``: what ``_named`` says of each node, if anything."""
 
     def __init__(self, html: str, template: frozenset = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.template, self.blocks, self.layouts = template, [], {}
+        self.template, self.blocks, self.layouts, self.names = template, [], {}, {}
         self.open = [("", 0, False, False)]  # tag, node, skipped, in the article
         self.places: dict[str, list[int]] = {}  # of each tag in ``open``, so that any depth is found at once
         self.text: list[str] = []
@@ -80,8 +103,11 @@ class _Page(HTMLParser):
         style = f"{tag}.{' '.join(v or '' for k, v in attrs if k == 'class')}"
         node = int.from_bytes(hashlib.blake2b(f"{above}/{style}".encode("utf-8", "replace"), digest_size=7).digest())
         self.layouts.setdefault(above, []).append(style)
-        skipped |= (tag in SKIPPED or node in self.template
-                    or tag not in ("html", "body", "main", "article") and not NAMED.isdisjoint(re.split(r"[^a-z]+", marks.lower())))
+        named = _named(marks) if marks and tag not in ("html", "body", "main", "article") else 0.0
+        if named:
+            self.names[node] = max(named, self.names.get(node, 0.0))
+        # Not even texts that differ on every page can make up for such a name.
+        skipped |= tag in SKIPPED or node in self.template or 1 - NAME_SHARE * named < LOW
         self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, node, skipped, main or tag in ("article", "main")))
 
@@ -114,46 +140,55 @@ def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=7).digest())
 
 
-_NODE = StructType([StructField(n, LongType()) for n in ("node", "layout", "content")])
+_NODE = StructType([StructField(n, LongType()) for n in ("node", "layout", "content")] + [StructField("named", DoubleType())])
+_PAGE = StructType([StructField("page", LongType()), StructField("nodes", ArrayType(_NODE))])
 
 
-@F.arrow_udf(ArrayType(_NODE))
+@F.arrow_udf(_PAGE)
 def _nodes(pages: pa.Array) -> pa.Array:
-    """Nodes that hold text, with digests of their layout and text."""
+    """A digest of each page, and its nodes that hold text with digests of their
+    layout and text."""
     out = []
-    for html in pages.to_pylist():
-        page, texts = _Page(html or ""), {}
+    for html in pages:
+        html = html.as_py() or ""
+        page, texts = _Page(html), {}
         for node, text, _ in page.blocks:
             texts.setdefault(node, []).append(text)
-        out.append([{"node": n, "layout": _digest(" ".join(page.layouts.get(n, ()))), "content": _digest("\n".join(t))}
-                    for n, t in texts.items()])
-    return pa.array(out, pa.list_(pa.struct([(n, pa.int64()) for n in ("node", "layout", "content")])))
+        out.append({"page": _digest(html), "nodes": [
+            {"node": n, "layout": _digest(" ".join(page.layouts.get(n, ()))), "content": _digest("\n".join(t)),
+             "named": page.names.get(n, 0.0)} for n, t in texts.items()]})
+    node = pa.struct([*((n, pa.int64()) for n in ("node", "layout", "content")), ("named", pa.float64())])
+    return pa.array(out, pa.struct([("page", pa.int64()), ("nodes", pa.list_(node))]))
 
 
 @F.arrow_udf(StringType())
 def _main(pages: pa.Array, template: pa.Array) -> pa.Array:
     out = []
-    for html, nodes in zip(pages.to_pylist(), template.to_pylist()):
-        blocks = _Page(html or "", frozenset(nodes or ())).blocks
+    for html, nodes in zip(pages, template):
+        blocks = _Page(html.as_py() or "", frozenset(nodes.as_py() or ())).blocks
         marked = [text for _, text, main in blocks if main]
-        out.append("\n\n".join(marked or [text for _, text, _ in blocks]))
+        if 2 * sum(map(len, marked)) < sum(len(text) for _, text, _ in blocks):
+            marked = [text for _, text, _ in blocks]
+        out.append("\n\n".join(marked))
     return pa.array(out, pa.string())
 
 
 def template_nodes(pages: DataFrame) -> DataFrame:
-    """``(host, nodes)``: the nodes of each host that hardly vary. Pages that are
-    the same throughout count as one."""
-    nodes = pages.select("host", F.inline(_nodes(F.col("html")))).where("host IS NOT NULL")
+    """``(host, nodes)``: the nodes of each host of ``pages(host, html)`` that
+    hardly matter. Pages of a host that are the same throughout count as one."""
+    found = pages.where("host IS NOT NULL").select("host", _nodes(F.col("html")).alias("found")).select("host", "found.*")
+    seen = (found.dropDuplicates(["host", "page"]).select("host", F.inline("nodes"))
+            .groupBy("host", "node", "layout", "content").agg(F.count("*").alias("n"), F.max("named").alias("named")).checkpoint())
 
     def entropy(feature: str) -> DataFrame:
         """Entropy over a node's pages, 0 for one value, 1 for all different."""
         n = F.sum("n")
         bits = F.log(n) - F.sum(F.col("n") * F.log("n")) / n
-        return (nodes.groupBy("host", "node", feature).agg(F.count("*").alias("n")).groupBy("host", "node")
-                .agg(n.alias("pages"), (bits / F.log(F.greatest(n, F.lit(2)))).alias(feature)))
+        return (seen.groupBy("host", "node", feature).agg(n.alias("n"), F.max("named").alias("named")).groupBy("host", "node")
+                .agg(n.alias("pages"), F.max("named").alias("named"), (bits / F.log(F.greatest(n, F.lit(2)))).alias(feature)))
 
-    importance = LAYOUT_SHARE * F.col("layout") + (1 - LAYOUT_SHARE) * F.col("content")
-    return (entropy("content").join(entropy("layout").drop("pages"), ["host", "node"])
+    importance = (LAYOUT_SHARE * F.col("layout") + (1 - LAYOUT_SHARE) * F.col("content")) * (1 - NAME_SHARE * F.col("named"))
+    return (entropy("content").join(entropy("layout").drop("pages", "named"), ["host", "node"])
             .where((importance < LOW) & (F.col("pages") >= PAGES))
             .groupBy("host").agg(F.collect_set("node").alias("nodes")))
 
@@ -161,14 +196,23 @@ def template_nodes(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages(url, html)`` with ``main_text``: blocks in page order, joined by an
     empty line. It is empty for null and empty pages. A page whose url has no
-    host has no site to learn from. Other columns are kept."""
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    sites = pages.select("html", F.nullif(host, F.lit("")).alias("host")).distinct()
-    template = template_nodes(sites).withColumnsRenamed({"host": "_host", "nodes": "_nodes"})
-    return (pages.withColumn("_site", F.nullif(host, F.lit("")))
-            .join(template, F.col("_site") == F.col("_host"), "left")
-            .withColumn("main_text", _main(F.col("html"), F.coalesce("_nodes", F.array().cast("array<bigint>"))))
-            .drop("_site", "_host", "_nodes"))
+    host has no site to learn from. Other columns are kept, but for one named
+    ``main_text``; an empty table gives an empty one."""
+    work_root(pages.sparkSession)
+    pages = pages.drop("main_text")
+    host = F.nullif(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
+    template = template_nodes(pages.select("html", host.alias("host"))).checkpoint()
+    # Names of their own, so that no column of the pages can clash with them.
+    site, salt, nodes = (f"{n}_{uuid.uuid4().hex}" for n in ("site", "salt", "nodes"))
+    template, sited, keys = template.toDF(site, nodes), pages.withColumn(site, host), [site]
+    if (template.select(F.sum(F.size(nodes))).first()[0] or 0) <= SENT_NODES:
+        template = F.broadcast(template)
+    else:
+        template = template.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        sited, keys = sited.withColumn(salt, (F.monotonically_increasing_id() % SALTS).cast("int")), [site, salt]
+    text = _main(F.col("html"), F.coalesce(nodes, F.array().cast("array<bigint>")))
+    return (sited.join(template, keys, "left").withColumn("main_text", text)
+            .select(*[f"`{c}`" for c in pages.columns], "main_text"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
