@@ -171,6 +171,52 @@ def test_benchmark_passages_with_changed_words(spark):
     assert benchmark_overlap.overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_only_agreement_around_a_hit_counts(spark):
+    rng = random.Random(10)
+    long_item = prose(rng, 700) + " " + "one common phrase that many other texts hold" + " " + prose(rng, 700)
+    # Every third word is the same everywhere, as articles and prepositions are.
+    often = lambda text: " ".join("the" if k % 3 == 0 else w for k, w in enumerate(text.split()))
+    items = [(0, long_item), (1, "which river flows through seven countries"), (2, often(prose(rng, 300)))]
+    docs = [(i, prose(rng, 90) + " one common phrase that many other texts hold " + prose(rng, 900)) for i in range(20)]
+    docs += [(30, prose(rng, 9) + " Which river flows\nthrough seven countries " + prose(rng, 9)), (31, "which river flows through seven countries"),
+             (32, "which river flows through six countries"), (33, items[2][1][600:900]), (34, often(prose(rng, 300)))]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlap.overlaps(docs, items).collect()} == {(30, 1), (31, 1), (33, 2)}
+
+
+def test_overlaps_equal_a_plain_comparison(spark, monkeypatch):
+    rng = random.Random(11)
+    words = "a b c d e f g h i j k l".split()
+    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    items = [(i, text(rng.choice([3, 5, 7, 8, 20, 40]))) for i in range(12)]
+    docs = [(i, text(rng.randrange(60)) + " " + " ".join(rng.choice(items)[1].split()[:rng.randrange(5, 40)])) for i in range(60)]
+
+    def best(doc, item):
+        """The best stretch at each distance at which a seed or the whole item agrees."""
+        most = 0
+        for shift in range(-len(item), len(doc)):
+            pairs = [(doc[k + shift], item[k]) for k in range(len(item)) if 0 <= k + shift < len(doc)]
+            same = [x == y for x, y in pairs]
+            if len(item) < 8:
+                hit = len(item) >= 4 and len(same) == len(item) and all(same)
+            else:
+                hit = any(all(same[k + m] for m in mask) for k in range(len(same) - 7) for mask in benchmark_overlap.MASKS)
+            score = agree = 0
+            for x in same if hit else ():
+                score = max(0, score + (1 if x else -1))
+                agree = agree + x if score else 0
+                most = max(most, agree)
+        return most
+
+    found = {(d, i): best(t.split(), x.split()) for d, t in docs for i, x in items}
+    size = {i: len(x.split()) for i, x in items}
+    expected = {k: n for k, n in found.items() if n and (n >= 13 or n >= 0.6 * size[k[1]])}
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    for sent in (benchmark_overlap.SENT_SEEDS, -1):
+        monkeypatch.setattr(benchmark_overlap, "SENT_SEEDS", sent)
+        assert {(r.doc_id, r.item_id): r.matches for r in benchmark_overlap.overlaps(docs, items).collect()} == expected
+
+
 def test_pipeline_keeps_distinct_good_documents(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     out = corpus_pipeline.run(spark, sf0001)
