@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-import uuid
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -30,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
+from wareflow.llm.columns import own_names
 from wareflow.session import work_root
 from wareflow.sources.tables import read_table
 
@@ -203,7 +203,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     template = template_nodes(pages.select("html", host.alias("host"))).checkpoint()
     # Names of their own, so that no column of the pages can clash with them.
-    site, salt, nodes = (f"{n}_{uuid.uuid4().hex}" for n in ("site", "salt", "nodes"))
+    site, salt, nodes = own_names("site", "salt", "nodes")
     template, sited, keys = template.toDF(site, nodes), pages.withColumn(site, host), [site]
     if (template.select(F.sum(F.size(nodes))).first()[0] or 0) <= SENT_NODES:
         template = F.broadcast(template)

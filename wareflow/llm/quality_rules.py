@@ -19,6 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wareflow.llm.columns import own_names
 from wareflow.session import work_root
 from wareflow.sources.tables import read_table
 
@@ -98,8 +99,10 @@ def with_score(docs: DataFrame, intercept: float, rules: list[Rule]) -> DataFram
     """``docs`` with ``score``, the likelihood of label 1; a column of that name
     is replaced."""
     docs = docs.drop("score")
-    stats = {f"_{n}": c for n, c in statistics(F.col("text")).items()}
-    held = [Rule(tuple((f"_{n}", low, limit) for n, low, limit in r.conditions), r.weight) for r in rules]
+    found = statistics(F.col("text"))
+    names = dict(zip(found, own_names(*found)))
+    stats = {names[n]: c for n, c in found.items()}
+    held = [Rule(tuple((names[n], low, limit) for n, low, limit in r.conditions), r.weight) for r in rules]
     parts = F.array(F.lit(intercept), *[F.when(r.holds(), r.weight).otherwise(0.0) for r in held])
     total = F.aggregate(parts, F.lit(0.0), lambda s, x: s + x)
     return docs.withColumns(stats).select(*[f"`{c}`" for c in docs.columns], (1 / (1 + F.exp(-total))).alias("score"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from wareflow.llm import textbytes
+from wareflow.llm.columns import own_names
 from wareflow.llm.membership import id_filter
 from wareflow.session import work_root
 from wareflow.sources.tables import read_table
@@ -209,14 +210,15 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     work_root(docs.sparkSession)
     added = ["n_removed", "n_shared", "first_docs"]
     columns = [f"`{c}`" for c in docs.columns if c not in added]
-    marks = (repeats(docs.where("doc_id IS NOT NULL")).groupBy(F.col("doc_id").alias("_doc"))
-             .agg(F.flatten(F.collect_set(F.array("start", "end", "first_doc", "first"))).alias("_marks")).checkpoint())
-    touched = F.coalesce(id_filter(marks.select("_doc"))(F.col("doc_id").cast("bigint")), F.lit(False))
-    split = docs.select(columns).withColumn("_touched", touched)
-    cut = (split.where("_touched").join(marks, F.col("doc_id") == F.col("_doc"), "left")
-           .withColumn("_cut", _cut(F.col("text"), F.coalesce("_marks", F.array().cast("array<bigint>"))))
-           .withColumns({"text": F.col("_cut.text")} | {c: F.col(f"_cut.{c}") for c in added}))
-    rest = split.where("NOT _touched").withColumns({
+    doc, spans, near, new = own_names("doc", "spans", "near", "new")
+    marks = (repeats(docs.where("doc_id IS NOT NULL")).groupBy(F.col("doc_id").alias(doc))
+             .agg(F.flatten(F.collect_set(F.array("start", "end", "first_doc", "first"))).alias(spans)).checkpoint())
+    touched = F.coalesce(id_filter(marks.select(doc))(F.col("doc_id").cast("bigint")), F.lit(False))
+    split = docs.select(columns).withColumn(near, touched)
+    cut = (split.where(near).join(marks, F.col("doc_id") == F.col(doc), "left")
+           .withColumn(new, _cut(F.col("text"), F.coalesce(spans, F.array().cast("array<bigint>"))))
+           .withColumns({"text": F.col(f"{new}.text")} | {c: F.col(f"{new}.{c}") for c in added}))
+    rest = split.where(~F.col(near)).withColumns({
         "n_removed": F.lit(0).cast("bigint"), "n_shared": F.lit(0).cast("bigint"),
         "first_docs": F.array().cast("array<bigint>")})
     return cut.select(*columns, *added).unionByName(rest.select(*columns, *added))

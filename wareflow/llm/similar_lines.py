@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from wareflow.llm import textbytes
+from wareflow.llm.columns import own_names
 from wareflow.llm.membership import id_filter
 from wareflow.llm.storage import stored
 from wareflow.session import work_root
@@ -320,16 +321,17 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
     kept = lines.groupBy("set_id").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
     similar = similar_sets(texts, kept.drop("n"), counts).withColumn("similar", F.lit(True))
     repeats = kept.join(similar, "set_id", "left").where("similar OR n > 1")
+    doc, gone, near = own_names("doc", "gone", "near")
     removed = (lines.join(repeats, "set_id").where(F.col("similar") | (place != F.col("kept")))
-               .groupBy(F.col("doc_id").alias("_doc"))
-               .agg(F.flatten(F.collect_set(F.array("line", "set_id"))).alias("_removed")).checkpoint())
-    touched = id_filter(removed.select("_doc"))(F.col("doc_id").cast("bigint"))
-    marked = docs.withColumn("_touched", F.coalesce(touched, F.lit(False)))
-    cut = marked.where("_touched").join(removed, F.col("doc_id") == F.col("_doc"), "left")
-    new = F.when(F.col("_removed").isNotNull(), _without(F.col("text"), F.coalesce("_removed", F.array().cast("array<bigint>")))).otherwise(F.col("text"))
-    cut = cut.withColumns({"text": new, "n_removed": F.coalesce(F.size("_removed") / 2, F.lit(0)).cast("bigint")})
+               .groupBy(F.col("doc_id").alias(doc))
+               .agg(F.flatten(F.collect_set(F.array("line", "set_id"))).alias(gone)).checkpoint())
+    touched = id_filter(removed.select(doc))(F.col("doc_id").cast("bigint"))
+    marked = docs.withColumn(near, F.coalesce(touched, F.lit(False)))
+    cut = marked.where(near).join(removed, F.col("doc_id") == F.col(doc), "left")
+    new = F.when(F.col(gone).isNotNull(), _without(F.col("text"), F.coalesce(gone, F.array().cast("array<bigint>")))).otherwise(F.col("text"))
+    cut = cut.withColumns({"text": new, "n_removed": F.coalesce(F.size(gone) / 2, F.lit(0)).cast("bigint")})
     columns = [*(F.col(f"`{c}`") for c in docs.columns if c != "n_removed"), F.col("n_removed")]
-    rest = marked.where("NOT _touched").withColumn("n_removed", F.lit(0).cast("bigint"))
+    rest = marked.where(~F.col(near)).withColumn("n_removed", F.lit(0).cast("bigint"))
     return cut.select(columns).unionByName(rest.select(columns))
 
 
