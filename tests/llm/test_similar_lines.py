@@ -1,6 +1,9 @@
 import os
 import random
 
+import numpy as np
+
+from wareflow.llm import similar_lines
 from wareflow.llm.similar_lines import document_lines, drop_similar_lines
 from tests.llm.texts import ODD_TEXTS, odd_documents, word_list
 
@@ -39,7 +42,7 @@ def test_documents_match_brute_force(spark, sf001):
     assert result(document_lines(spark, sf001)) == brute_force({r.doc_id: r.text for r in docs})
 
 
-def test_many_variants_of_lines(spark):
+def variants():
     rng = random.Random(5)
     base = [[f"b{k}-{j}" for j in range(12)] for k in range(3)]
     texts = {}
@@ -51,10 +54,34 @@ def test_many_variants_of_lines(spark):
                 line[rng.randrange(12)] = f"v{rng.randrange(300)}"
             lines.append(" ".join(rng.sample(line, len(line))))
         texts[i] = "\n".join([*lines, f"own{i} line{i} words{i}", "the of and", "the of and to"])
+    return texts
+
+
+def test_many_variants_of_lines(spark):
+    texts = variants()
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
     assert result(drop_similar_lines(df)) == brute_force(texts)
 
 
+def test_lines_whose_likely_match_proves_wrong_are_compared_again(spark, monkeypatch):
+    texts, real, calls = variants(), similar_lines._matched, []
+
+    def first_without_likely(pairs, docs):
+        calls.append(pairs.where("more").count())
+        return real(pairs.where("NOT more"), docs)
+
+    monkeypatch.setattr(similar_lines, "_matched", first_without_likely)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert result(drop_similar_lines(df)) == brute_force(texts)
+    assert calls[0] > 0 and calls[1:] == [0]
+
+
+def test_common_words_differ_in_rarity():
+    rarity = similar_lines._rarity(np.array([0, 1, 2, 127, 150, 255, 1000, 10_000, 100_000, 1 << 40])).tolist()
+    assert rarity[:4] == [0, 1, 2, 127] and rarity[-1] == 255
+    assert rarity == sorted(rarity) and len(set(rarity)) == len(rarity)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     out = drop_similar_lines(docs)

@@ -7,21 +7,23 @@ the same token set or one of Jaccard similarity 0.75 or more. Blank lines stay.
 The join is exact. All lines order their tokens by one global order, rarest
 first. Two similar sets of sizes ``m <= n`` must share a token among the first
 ``m - ceil(6/7 m) + 1`` tokens of the smaller and the first
-``n - ceil(3/4 n) + 1`` of the larger, so only these prefixes are joined. Sizes that differ too much, and positions that leave too
-few tokens to share, are dropped before the sets are compared in full.
+``n - ceil(3/4 n) + 1`` of the larger, so only these prefixes are compared. Sizes
+that differ too much, and positions that leave too few tokens to share, are
+dropped before the sets are compared in full.
 
-Rarity comes from a table of ``BUCKETS`` one-byte counters by token hash. Its size
+Rarity comes from a table of ``BUCKETS`` one-byte counters by token hash, which
+rise ever slower, so that the commonest words stay out of the prefixes. Its size
 is fixed, so it can be sent to every task; since any common order is valid,
 tokens that share a counter cost time at most, never a match. Each line also
 carries the parity of its token hashes in 128 bits: sets that differ in few
 tokens differ in few of these bits, which rules out most chance candidates.
 
-Lines with equal token sets form a class, placed at its first line. A token that
-fewer than ``FREQUENT`` lines have makes a small group, whose lines are compared
-in one task, shortest first. Lines that share a frequent token are first compared
-with the likeliest of ``HUBS`` early lines that have it; only lines still unmatched
-are then joined with all earlier candidates, so a line with thousands of variants doesn't expand
-into all pairs of them.
+Lines with equal token sets form a class, placed at its first line. The prefixes
+are dealt into parts by token, many to a row, and each part is compared in one
+task. Where many lines share a token, they are first compared with ``HUBS`` early
+ones, and only lines without a likely match there with all others, so a line with
+thousands of variants doesn't expand into all pairs of them. If the match proves
+wrong, the line is compared again with all others.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import LongType, StringType
 
 from wareflow.llm import textbytes
 from wareflow.llm.columns import own_names
@@ -45,21 +47,34 @@ from wareflow.sources.tables import read_table
 BUCKETS = 1 << 24
 BLOCK = 1 << 18
 PERCENT = 75
+#: Texts split into lines at a time.
+TEXTS = 1 << 10
 #: Early lines of a frequent token that its other lines are first compared with.
 HUBS = 8
-#: Counters stop here, so tokens counted less often have smaller groups.
-FREQUENT = 255
+#: A token that more lines share is frequent.
+FREQUENT = 64
+#: Share of the difference allowed up to which a match by parities is likely.
+SURE = 0.5
+#: Prefix tokens of one part, and those that a task gathers before it deals them.
+PART_ROWS = 1 << 19
+GATHERED = 1 << 18
+#: One prefix token of a line; ``id`` tells lines with other token sets apart.
+PREFIX = np.dtype([("token", "<u4"), ("size", "<u4"), ("at", "<u4"), ("parity", "<u8"), ("parity2", "<u8"),
+                   ("id", "<u4"), ("line", "<u4"), ("doc_id", "<i8"), ("open", "u1")])
+_CLASSES = "doc_id long, line long, set_id long, size long, block int, counts binary"
+_PAIR = "old_doc long, old_line long, new_doc long, new_line long, more boolean"
 
 
 def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, textbytes.Words]]:
     """``(texts' indices, line numbers, words)`` of all lines, in slices."""
-    split = pc.split_pattern(pc.fill_null(texts.cast(pa.string()), ""), "\n")
-    lines, owner = split.flatten(), np.asarray(pc.list_parent_indices(split))
-    offsets = np.asarray(split.offsets)
-    numbers = np.arange(len(lines)) - (offsets[:-1] - offsets[0])[owner]
-    for found in textbytes.words(lines):
-        part = slice(found.first, found.first + len(found.bounds) - 1)
-        yield owner[part], numbers[part], found
+    for first in range(0, len(texts), TEXTS):
+        split = pc.split_pattern(pc.fill_null(texts.slice(first, TEXTS).cast(pa.string()), ""), "\n")
+        lines, owner = split.flatten(), np.asarray(pc.list_parent_indices(split))
+        offsets = np.asarray(split.offsets)
+        numbers = np.arange(len(lines)) - (offsets[:-1] - offsets[0])[owner]
+        for found in textbytes.words(lines):
+            part = slice(found.first, found.first + len(found.bounds) - 1)
+            yield owner[part] + first, numbers[part], found
 
 
 def _sets(found: textbytes.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -77,66 +92,91 @@ def _sets(found: textbytes.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return line, token, starts, textbytes.mix(np.add.reduceat(textbytes.mix(token), starts) + size)
 
 
+def _packed(rows: np.ndarray) -> bytes:
+    """``rows`` compressed byte by byte of their fields, as most high bytes are zero."""
+    return pa.compress(rows.view(np.uint8).reshape(len(rows), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: np.dtype, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n * kind.itemsize, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(kind.itemsize, n).T).view(kind).ravel()
+
+
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set digest of each line, then the partition's token counters in blocks."""
-    counts = np.zeros(BUCKETS, dtype=np.uint8)
-    names = ["doc_id", "line", "set_id", "block", "counts"]
+    counts = np.zeros(BUCKETS, dtype=np.uint16)
+    names = ["doc_id", "line", "set_id", "size", "block", "counts"]
     for batch in batches:
         for owner, numbers, found in _lines(batch.column(1)):
             line, token, starts, digest = _sets(found)
             bucket, seen = np.unique(token >> np.uint64(20), return_counts=True)
-            counts[bucket] = np.minimum(counts[bucket] + seen, 255)
+            counts[bucket] = np.minimum(counts[bucket] + seen, 65535)
             rows = line[starts]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(owner[rows])), pa.array(numbers[rows]),
-                pa.array(digest.view(np.int64)), pa.nulls(len(rows), pa.int32()),
+                pa.array(digest.view(np.int64)), pa.array(np.diff(starts, append=len(line))), pa.nulls(len(rows), pa.int32()),
                 pa.nulls(len(rows), pa.binary())], names)
     blocks = [k for k in range(BUCKETS // BLOCK) if counts[k * BLOCK:(k + 1) * BLOCK].any()]
     if blocks:
         empty = pa.nulls(len(blocks), pa.int64())
         yield pa.RecordBatch.from_arrays([
-            empty, empty, empty, pa.array(blocks, pa.int32()),
-            pa.array([counts[k * BLOCK:(k + 1) * BLOCK].tobytes() for k in blocks], pa.binary())], names)
+            empty, empty, empty, empty, pa.array(blocks, pa.int32()),
+            pa.array([_packed(counts[k * BLOCK:(k + 1) * BLOCK]) for k in blocks], pa.binary())], names)
+
+
+def _rarity(counts: np.ndarray) -> np.ndarray:
+    """Counts in one byte: exact below 128, then six steps for each doubling."""
+    steps = 128 + np.floor(6 * np.log2(np.maximum(counts, 128) / 128))
+    return np.where(counts < 128, counts, np.minimum(steps, 255)).astype(np.uint8)
 
 
 def _add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(BLOCK, dtype=np.uint8)
+    total = np.zeros(BLOCK, dtype=np.int64)
     for batch in batches:
         for table in batch.column("counts"):
-            total = np.minimum(total.astype(np.uint16) + np.frombuffer(table.as_buffer(), np.uint8), 255).astype(np.uint8)
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
+            total += _unpacked(table.as_py(), np.dtype(np.uint16), BLOCK)
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([_rarity(total).tobytes()], pa.binary())],
                                      ["block", "counts"])
 
 
 def token_counts(blocks: DataFrame) -> np.ndarray:
-    """The counters of all partitions added up: ``BUCKETS`` bytes."""
+    """The counters of all partitions added up, as ``BUCKETS`` bytes of ``_rarity``."""
     counts = np.zeros(BUCKETS, dtype=np.uint8)
     for block, table in blocks.groupBy("block").applyInArrow(_add_up, "block int, counts binary").toLocalIterator():
         counts[block * BLOCK:(block + 1) * BLOCK] = np.frombuffer(table, np.uint8)
     return counts
 
 
-def postings(docs: DataFrame, counts) -> DataFrame:
-    """Prefix tokens ``(token, at, size, parity, seen, doc_id, line)`` of the
-    lines, without tokens that no other line has. Of lines with equal sets in
-    one partition only the first gives rows."""
-    names = ["token", "at", "size", "parity", "parity2", "seen", "set_id", "doc_id", "line"]
+def _deal(rows: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+    """One row per part with its share of ``rows``."""
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    shares = np.split(rows[order], starts[1:])
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array([len(x) for x in shares], pa.int32()),
+                                       pa.array([_packed(x) for x in shares], pa.binary())], ["part", "n", "rows"])
 
+
+def prefixes(docs: DataFrame, counts, parts: int, wanted=None) -> DataFrame:
+    """Prefix tokens of the lines, without tokens that no other line has, dealt
+    into ``parts``. Of lines with equal sets in one partition later ones may be
+    left out. With ``wanted`` counters, only tokens counted there are taken, and
+    lines whose numbers are in the third column of ``docs`` are marked as open."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Sets seen last, by the low bits of their digest. A repeat missed here
-        # costs a few rows.
-        done = np.zeros(1 << 16, dtype=np.uint64)
+        # Sets seen last and where, by the low bits of their digest. A repeat
+        # missed here costs a few rows.
+        done, place = np.zeros(1 << 16, dtype=np.uint64), np.zeros((1 << 16, 2), dtype=np.int64)
+        waiting, held = [], 0
         for batch in batches:
+            ids = np.asarray(batch.column(0))
             for owner, numbers, found in _lines(batch.column(1)):
                 line, token, starts, digest = _sets(found)
                 if not len(starts):
                     continue
-                size = np.diff(starts, append=len(line))
-                fresh = np.zeros(len(starts), dtype=bool)
-                fresh[np.unique(digest, return_index=True)[1]] = True
+                size, doc, number = np.diff(starts, append=len(line)), ids[owner[line[starts]]], numbers[line[starts]]
                 slot = (digest & np.uint64(len(done) - 1)).astype(np.int64)
-                fresh &= (done[slot] != digest) & (size > 2)
-                done[slot] = digest
+                before = (place[slot, 0] < doc) | ((place[slot, 0] == doc) & (place[slot, 1] < number))
+                fresh = ~((done[slot] == digest) & before) & (size > 2)
+                done[slot], place[slot] = digest, np.stack([doc, number], axis=1)
                 bit = np.uint64(1) << (token & np.uint64(63))
                 half = (token & np.uint64(64)) > 0
                 parity = np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts)
@@ -147,145 +187,182 @@ def postings(docs: DataFrame, counts) -> DataFrame:
                                    | (token >> np.uint64(12)), kind="stable")
                 at = np.arange(len(line)) - starts[row]
                 keep = (at <= size[row] - -(-size[row] * PERCENT // 100)) & (seen[order] > 1) & fresh[row]
-                row, at, order = row[keep], at[keep], order[keep]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(token[order].view(np.int64)), pa.array(at.astype(np.int32)),
-                    pa.array(size[row].astype(np.int32)), pa.array(parity[row].view(np.int64)), pa.array(parity2[row].view(np.int64)),
-                    pa.array(seen[order].astype(np.int32)), pa.array(digest[row].view(np.int64)),
-                    batch.column(0).take(pa.array(owner[line[starts[row]]])),
-                    pa.array(numbers[line[starts[row]]].astype(np.int32))], names)
-
-    return docs.mapInArrow(find, "token long, at int, size int, parity long, parity2 long, seen int, set_id long, "
-                                 "doc_id long, line int")
-
-
-def _differ(a: str, b: str) -> Column:
+                if wanted:
+                    keep &= wanted.value[token[order] >> np.uint64(20)] > 0
+                row, at, token = row[keep], at[keep], token[order[keep]]
+                rows = np.zeros(len(row), PREFIX)
+                rows["token"], rows["size"], rows["at"], rows["id"] = token >> np.uint64(12), size[row], at, digest[row] >> np.uint64(32)
+                rows["parity"], rows["parity2"], rows["doc_id"], rows["line"] = parity[row], parity2[row], doc[row], number[row]
+                if wanted:
+                    lists = batch.column(2).to_pylist()
+                    rows["open"] = np.array([n in (lists[k] or ()) for k, n in zip(owner[line[starts]], number)])[row]
+                waiting.append((rows, (textbytes.mix(token) % np.uint64(parts)).astype(np.int32)))
+                held += len(rows)
+                if held >= GATHERED:
+                    yield _deal(*(np.concatenate(x) for x in zip(*waiting)))
+                    waiting, held = [], 0
+        if held:
+            yield _deal(*(np.concatenate(x) for x in zip(*waiting)))
+
+    return docs.mapInArrow(find, "part int, n int, rows binary")
+
+
+def _close(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs ``rows[a], rows[b]`` with a common token have sizes,
+    positions and parities that leave them similar enough."""
+    m, n, i, j = rows["size"][a], rows["size"][b], rows["at"][a], rows["at"][b]
+    least, most, total = np.minimum(m, n), np.maximum(m, n), m + n
+    # A common token of the smaller set's first seventh exists in any similar pair.
+    short = np.where(m <= n, i, j) <= least - -(-least * (2 * PERCENT) // (100 + PERCENT))
+    on = np.flatnonzero(short & (least * 100 >= most * PERCENT) & (np.minimum(m - i, n - j) * (100 + PERCENT) >= total * PERCENT))
+    out = np.zeros(len(a), dtype=bool)
+    out[on] = _differ(rows, a[on], b[on]) * (100 + PERCENT) <= total[on] * (100 - PERCENT)
+    return out
+
+
+def _differ(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """In how many bits the parities of two lines differ."""
-    return sum(F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in ("parity", "parity2"))
-
-
-def _possible(a: str, b: str) -> Column:
-    """Whether sizes, positions and parities leave two lines similar enough."""
-    total = F.col(f"{a}.size") + F.col(f"{b}.size")
-    shared = 1 + F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at")) - 1
-    return ((F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * PERCENT)
-            & (shared * (100 + PERCENT) >= total * PERCENT)
-            & (_differ(a, b) * (100 + PERCENT) <= total * (100 - PERCENT)))
-
-
-def _close_rows(rows: pa.Table) -> pa.RecordBatch:
-    """Pairs of set ids among ``rows``, sorted by token and size, that share a
-    token and may be similar enough, by the rules of ``_possible``."""
-    token, at, size, parity, parity2, set_id = (np.asarray(rows.column(c)) for c in range(6))
-    parity, parity2 = parity.view(np.uint64), parity2.view(np.uint64)
-    short = at <= size - -(-size * 2 * PERCENT // (100 + PERCENT))
-    low, high = np.arange(len(token)), np.arange(len(token))
-    found = [np.empty((2, 0), dtype=np.int64)]
+    return sum(np.bitwise_count(rows[p][a] ^ rows[p][b]).astype(np.int64) for p in ("parity", "parity2"))
+
+
+def _with_hubs(rows: dict[str, np.ndarray], group: np.ndarray, starts: np.ndarray, early: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest of the early lines of each frequent token for the lines
+    after them, and the lines that have one. ``early`` sorts rows by group and place."""
+    size = np.diff(starts, append=len(group))
+    lines = np.flatnonzero(size[group] > FREQUENT)
+    best, hub = np.full(len(lines), 1 << 30), np.zeros(len(lines), dtype=np.int64)
+    rank = np.empty(len(group), dtype=np.int64)
+    rank[early] = np.arange(len(group)) - starts[group[early]]
+    for k in range(HUBS):
+        other = early[starts[group[lines]] + k]
+        ok = np.flatnonzero(rank[lines] > k)
+        ok = ok[_close(rows, lines[ok], other[ok])]
+        differ = _differ(rows, lines[ok], other[ok])
+        better = differ < best[ok]
+        best[ok[better]], hub[ok[better]] = differ[better], other[ok[better]]
+    # Differing tokens that cancel out in the parities count as well.
+    differ = np.log1p(-np.minimum(best, 63) / 64) / np.log1p(-1 / 64)
+    total = rows["size"][lines] + rows["size"][hub]
+    found = (best < 1 << 30) & (differ * (100 + PERCENT) <= SURE * total * (100 - PERCENT))
+    return hub[found], lines[found]
+
+
+def _compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of an earlier and a later line of one part that may be similar."""
+    rows = np.concatenate([_unpacked(data.as_py(), PREFIX, n.as_py()) for batch in batches
+                           for n, data in zip(batch.column("n"), batch.column("rows"))])
+    # Of lines with equal sets the first stays.
+    order = np.lexsort((rows["line"], rows["doc_id"], rows["id"], (rows["token"].astype(np.uint64) << np.uint64(32)) | rows["size"]))
+    rows = rows[order]
+    same = np.ones(len(rows), dtype=bool)
+    for name in ("token", "size", "id"):
+        same[1:] &= rows[name][1:] == rows[name][:-1]
+    same[0] = False
+    rows = rows[~same]
+    columns = {n: rows[n].astype(np.int64) if n in ("size", "at") else np.ascontiguousarray(rows[n]) for n in PREFIX.names}
+    starts = np.flatnonzero(np.diff(columns["token"].astype(np.int64), prepend=-1))
+    group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))
+    early = np.lexsort((columns["line"], columns["doc_id"], group))
+    place = np.empty(len(rows), dtype=np.int64)
+    place[early] = np.arange(len(rows))
+    found, again = [], columns["open"].any()
+    if again:
+        settled = columns["open"] == 0
+    else:
+        settled = np.zeros(len(rows), dtype=bool)
+        hub, lines = _with_hubs(columns, group, starts, early)
+        settled[lines] = True
+        found.append((hub, lines, np.ones(len(hub), dtype=bool)))
+
+    def keep(a: np.ndarray, b: np.ndarray) -> None:
+        old, new = np.where(place[a] < place[b], a, b), np.where(place[a] < place[b], b, a)
+        on = ~settled[new]
+        found.append((old[on], new[on], np.zeros(on.sum(), dtype=bool)))
+
+    # Lines without a hub are compared with the next ones of their group, by
+    # size, until the group ends or the sizes differ too much.
+    left = np.flatnonzero(~settled)
+    size, of = columns["size"][left], group[left]
+    low = np.arange(len(left))
+    low = low[columns["at"][left] <= size - -(-size * (2 * PERCENT) // (100 + PERCENT))]
+    step = 1
     while len(low):
-        # Compare each row with the next one of its group that is left, until
-        # the group ends or the sizes differ too much.
-        low, high = low[:np.searchsorted(high, len(token) - 1)], high[:np.searchsorted(high, len(token) - 1)] + 1
-        on = (token[low] == token[high]) & (size[low] * 100 >= size[high] * PERCENT)
-        low, high = low[on], high[on]
-        total = size[low] + size[high]
-        near = ((np.where(size[low] == size[high], short[low] | short[high], short[low]))
-                & (np.minimum(size[low] - at[low], size[high] - at[high]) * (100 + PERCENT) >= total * PERCENT))
-        a, b, total = low[near], high[near], total[near]
-        differ = np.bitwise_count(parity[a] ^ parity[b]).astype(np.int64) + np.bitwise_count(parity2[a] ^ parity2[b])
-        close = (differ * (100 + PERCENT) <= total * (100 - PERCENT)) & (set_id[a] != set_id[b])
-        found.append(np.stack([set_id[a[close]], set_id[b[close]]]))
-    pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``_close_rows`` of a sorted partition. A group that may go on in the next
-    batch waits for it."""
-    waiting = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        if waiting is not None:
-            rows = pa.concat_tables([waiting, rows])
-        token = np.asarray(rows.column(0))
-        end = int(np.searchsorted(token, token[-1])) if len(token) else 0
-        waiting = rows.slice(end)
-        yield _close_rows(rows.slice(0, end))
-    if waiting is not None:
-        yield _close_rows(waiting)
-
-
-@F.arrow_udf(ArrayType(LongType()))
-def _tokens(lines: pa.Array) -> pa.Array:
-    out = []
-    for found in textbytes.words(lines):
-        line, token, starts, _ = _sets(found)
-        sets = dict(zip(line[starts].tolist(), np.split(token.view(np.int64), starts[1:])))
-        out += [sets.get(k, ()) for k in range(len(found.bounds) - 1)]
-    return pa.array(out, pa.list_(pa.int64()))
-
-
-def _matched(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The later set of each of ``pairs(a, b)`` of set ids whose sets are similar
-    enough, by the first lines ``firsts(set_id, kept)`` of both."""
-    first = lambda side: firsts.select(F.col("set_id").alias(side), F.col("kept").alias(f"{side}_line"))
-    lines = pairs.join(first("a"), "a").join(first("b"), "b")
-    later = F.col("a_line") > F.col("b_line")
-    pairs = lines.select(F.least("a_line", "b_line").alias("old"), F.greatest("a_line", "b_line").alias("new"),
-                         F.when(later, F.col("a")).otherwise(F.col("b")).alias("set_id")).checkpoint()
-    wanted = (pairs.select(F.explode(F.array("old", "new")).alias("key"))
-              .groupBy("key.doc_id").agg(F.collect_set("key.line").alias("wanted")))
-    lines = (docs.where(id_filter(wanted.select("doc_id"))(F.col("doc_id"))).join(wanted, "doc_id")
-             .select("doc_id", F.explode("wanted").alias("line"), F.split("text", "\n", -1).alias("lines"))
-             .select(F.struct("doc_id", "line").alias("key"), F.get("lines", "line").alias("text")))
-    sets = lines.select("key", _tokens(F.col("text")).alias("set"))
-    both = pairs.join(sets.toDF("new", "new_set"), "new").join(sets.toDF("old", "old_set"), "old")
-    shared = F.size(F.array_intersect("new_set", "old_set"))
-    union = F.size("new_set") + F.size("old_set") - shared
-    return both.where(shared * 100 >= union * PERCENT).select("set_id").distinct()
-
-
-def similar_sets(docs: DataFrame, firsts: DataFrame, counts) -> DataFrame:
+        low = low[:np.searchsorted(low, len(left) - step)]
+        low = low[(of[low] == of[low + step]) & (size[low] * 100 >= size[low + step] * PERCENT)]
+        close = low[_close(columns, left[low], left[low + step])]
+        keep(left[close], left[close + step])
+        step += 1
+    # Then with the lines that have one.
+    others = np.flatnonzero(settled)
+    scale = (group[others] << 32) | columns["size"][others]
+    first = np.searchsorted(scale, (of << 32) | -(-size * PERCENT // 100))
+    last = np.searchsorted(scale, (of << 32) | (size * 100 // PERCENT), "right")
+    while len(left):
+        on = first < last
+        left, first, last = left[on], first[on], last[on]
+        close = _close(columns, left, others[first])
+        keep(left[close], others[first[close]])
+        first = first + 1
+    old, new, more = (np.concatenate(x) for x in zip(*found))
+    places = [pa.array(columns[c][k].astype(np.int64)) for k in (old, new) for c in ("doc_id", "line")]
+    yield pa.RecordBatch.from_arrays([*places, pa.array(more)], ["old_doc", "old_line", "new_doc", "new_line", "more"])
+
+
+@F.arrow_udf(LongType())
+def _matched_set(new: pa.Array, old: pa.Array) -> pa.Array:
+    """Digest of the new line's token set if it is similar enough to the old one's."""
+    def sets(lines: pa.Array) -> list[tuple[np.ndarray, int]]:
+        out = []
+        for found in textbytes.words(lines):
+            line, token, starts, digest = _sets(found)
+            held = dict(zip(line[starts].tolist(), zip(np.split(token, starts[1:]), digest.view(np.int64).tolist())))
+            out += [held.get(k, (token[:0], 0)) for k in range(len(found.bounds) - 1)]
+        return out
+    result = []
+    for (a, digest), (b, _) in zip(sets(new), sets(old)):
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        result.append(digest if shared * 100 >= (len(a) + len(b) - shared) * PERCENT else None)
+    return pa.array(result, pa.int64())
+
+
+def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``(doc, line, text)`` of the lines at ``places(doc, line)``, and few others."""
+    wanted = id_filter(places.select(F.xxhash64("doc", "line").alias("place")))
+    lines = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+    return lines.withColumn("line", F.col("line").cast("bigint")).where(wanted(F.xxhash64("doc", "line")))
+
+
+def _matched(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(new_doc, new_line, set_id)`` of the later lines of ``pairs`` that are
+    similar enough to the earlier ones."""
+    side = lambda name: [F.col(f"{name}_doc").alias("doc"), F.col(f"{name}_line").alias("line")]
+    lines = _line_texts(docs, pairs.select(side("old")).unionByName(pairs.select(side("new"))))
+    texts = lambda name: lines.toDF(f"{name}_doc", f"{name}_line", f"{name}_text")
+    both = pairs.join(texts("old"), ["old_doc", "old_line"]).join(texts("new"), ["new_doc", "new_line"])
+    return (both.select("new_doc", "new_line", _matched_set("new_text", "old_text").alias("set_id"))
+            .where("set_id IS NOT NULL").distinct())
+
+
+def similar_sets(docs: DataFrame, counts, parts: int) -> DataFrame:
     """``set_id`` of all token sets that are similar to one of a line before
-    their own first line, ``firsts(set_id, kept)``."""
-    with stored(postings(docs, counts), "line_tokens") as found:
-        return _similar(found, firsts, docs).checkpoint()
-
-
-def _joined(small: DataFrame, large: DataFrame, later: str) -> DataFrame:
-    """Pairs of set ids of ``small`` and as large or larger ones of ``large``
-    that share a token and may be similar enough. ``later`` tells which of the
-    two, "a" for the small one or "b", has its first line after the other's."""
-    # Sizes within the limit are in the same band or the next.
-    band = F.floor(F.log("size") / F.log(F.lit(100 / PERCENT + 0.001)))
-    short = F.col("at") <= F.col("size") - F.ceil(F.col("size") * (2 * PERCENT / (100 + PERCENT)) - 1e-9)
-    small = small.where(short).withColumn("band", F.explode(F.array(band, band + 1)))
-    return (small.alias("a").join(large.withColumn("band", band).alias("b"), ["token", "band"])
-            .where((F.col("a.size") <= F.col("b.size")) & _possible("a", "b")
-                   & (F.col(f"{later}.kept") > F.col(f"{'b' if later == 'a' else 'a'}.kept")))
-            .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
-
-
-def _similar(found: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    columns = ["token", "at", "size", "parity", "parity2", "set_id"]
-    near = (found.where(F.col("seen") < FREQUENT).select(columns).repartition("token")
-            .sortWithinPartitions("token", "size").mapInArrow(_close_pairs, "a long, b long"))
-    frequent = found.where(F.col("seen") >= FREQUENT)
-    place = F.struct("doc_id", "line")
-    first = frequent.groupBy("token", F.pmod("set_id", F.lit(HUBS))).agg(
-        F.min(F.struct(place.alias("place"), "set_id", "size", "at", "parity", "parity2")).alias("a"))
-    earlier = F.col("a.place") < F.struct("b.doc_id", "b.line")
-    hubs = (first.join(frequent.alias("b"), "token")
-            .where(earlier & (F.col("a.set_id") != F.col("b.set_id")) & _possible("a", "b"))
-            .groupBy(F.col("b.set_id").alias("b")).agg(F.min(F.struct(_differ("a", "b").alias("differ"), "a.set_id")).alias("hub"))
-            .select(F.col("hub.set_id").alias("a"), "b"))
-    done = _matched(hubs, firsts, docs).checkpoint()
-
-    # A line goes for an earlier one only, so the first lines of a group are not
-    # joined with the many that follow them.
-    frequent = frequent.select(columns).join(firsts, "set_id")
-    left = frequent.join(done, "set_id", "left_anti")
-    pairs = _joined(frequent, left, "b").unionByName(_joined(left, frequent, "a"))
-    return done.unionByName(_matched(pairs.unionByName(near).distinct(), firsts, docs)).distinct()
+    their own first line."""
+    def pairs(dealt: DataFrame) -> DataFrame:
+        found = dealt.groupBy("part").applyInArrow(_compare, _PAIR)
+        return found.groupBy("old_doc", "old_line", "new_doc", "new_line").agg(F.max("more").alias("more")).checkpoint()
+
+    new = ["new_doc", "new_line"]
+    likely = pairs(prefixes(docs, counts, parts))
+    done = _matched(likely, docs).checkpoint()
+    # Lines that were compared with hubs only, though no hub is similar after all.
+    missed = likely.where("more").select(new).distinct().join(done, new, "left_anti").checkpoint()
+    if missed.isEmpty():
+        return done.select("set_id").distinct()
+    texts = _line_texts(docs, missed.toDF("doc", "line")).select(F.col("doc").alias("doc_id"), "text")
+    wanted = docs.sparkSession.sparkContext.broadcast(token_counts(
+        texts.mapInArrow(_classes, _CLASSES).where("block IS NOT NULL").select("block", "counts")))
+    lines = missed.groupBy(F.col("new_doc").alias("doc_id")).agg(F.collect_set("new_line").alias("open"))
+    rest = pairs(prefixes(docs.join(lines, "doc_id", "left").select("doc_id", "text", "open"), counts, parts, wanted))
+    return done.unionByName(_matched(rest, docs)).select("set_id").distinct()
 
 
 @F.arrow_udf(StringType())
@@ -314,17 +391,18 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     work_root(spark)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    seen = texts.mapInArrow(_classes, "doc_id long, line long, set_id long, block int, counts binary").checkpoint()
-    counts = spark.sparkContext.broadcast(token_counts(seen.where("block IS NOT NULL").select("block", "counts")))
-    lines = seen.where("block IS NULL").select("doc_id", "line", "set_id")
-    place = F.struct("doc_id", "line")
-    kept = lines.groupBy("set_id").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
-    similar = similar_sets(texts, kept.drop("n"), counts).withColumn("similar", F.lit(True))
-    repeats = kept.join(similar, "set_id", "left").where("similar OR n > 1")
     doc, gone, near = own_names("doc", "gone", "near")
-    removed = (lines.join(repeats, "set_id").where(F.col("similar") | (place != F.col("kept")))
-               .groupBy(F.col("doc_id").alias(doc))
-               .agg(F.flatten(F.collect_set(F.array("line", "set_id"))).alias(gone)).checkpoint())
+    with stored(texts.mapInArrow(_classes, _CLASSES), "line_sets") as seen:
+        counts = spark.sparkContext.broadcast(token_counts(seen.where("block IS NOT NULL").select("block", "counts")))
+        lines = seen.where("block IS NULL").select("doc_id", "line", "set_id")
+        tokens = seen.agg(F.sum(F.floor(F.col("size") * (100 - PERCENT) / 100) + 1)).first()[0] or 0
+        place = F.struct("doc_id", "line")
+        kept = lines.groupBy("set_id").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
+        similar = similar_sets(texts, counts, tokens // PART_ROWS + 1).withColumn("similar", F.lit(True))
+        repeats = kept.join(similar, "set_id", "left").where("similar OR n > 1")
+        removed = (lines.join(repeats, "set_id").where(F.col("similar") | (place != F.col("kept")))
+                   .groupBy(F.col("doc_id").alias(doc))
+                   .agg(F.flatten(F.collect_set(F.array("line", "set_id"))).alias(gone)).checkpoint())
     touched = id_filter(removed.select(doc))(F.col("doc_id").cast("bigint"))
     marked = docs.withColumn(near, F.coalesce(touched, F.lit(False)))
     cut = marked.where(near).join(removed, F.col("doc_id") == F.col(doc), "left")
