@@ -75,3 +75,13 @@ def test_history_is_staged_in_batches_and_goes_on_after_a_stop(spark, tmp_path,
     assert counts.count() > 1 and counts.agg(F.sum("staged")).first()[0] == want.count()
     same = want.select("shk_id", F.date_trunc("millisecond", "dt").alias("dt"), "wh_id")
     assert same.exceptAll(staged.select("shk_id", "dt", "wh_id")).isEmpty()
+
+
+def test_republished_batches_give_every_core_a_file(spark, tmp_path):
+    cores, root = spark.sparkContext.defaultParallelism, str(tmp_path)
+    events = spark.range(20 * cores, numPartitions=2 * cores).select(
+        F.col("id").alias("shk_id"), F.lit(1_718_000_000_000_999_999).alias("dt_ns"), F.lit(0).alias("is_deleted"),
+        F.lit("ABC").alias("state_id"), F.lit(1).cast("bigint").alias("wh_id"))
+    warehouses = spark.createDataFrame([(1, "one", 1)], "wh_id long, wh_name string, is_partner_sc int")
+    assert republish.republish(spark, events, warehouses, root, "0 seconds").count() == 20 * cores
+    assert spark.read.parquet(f"{root}/counts").count() == 1

@@ -21,7 +21,9 @@ from wareflow.streaming.runner import BATCH_COLUMN, read_batches
 from wareflow.streaming.topic_jobs import ENRICHED_DDL, enrich_stream
 
 EVERY = "1 second"
-FILES_PER_BATCH = 4
+#: Files of the topic that one batch reads for each core, so that all cores have work
+#: in every batch while a batch stays bounded.
+FILES_PER_CORE = 2
 
 
 def partner_messages(events: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -32,11 +34,12 @@ def partner_messages(events: DataFrame, warehouses: DataFrame) -> DataFrame:
 
 
 def republish(spark: SparkSession, events: DataFrame, warehouses: DataFrame, root: str,
-              every: str = EVERY, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+              every: str = EVERY, files_per_batch: int | None = None) -> DataFrame:
     """Publish the partner events, read them back until all are staged, and return
     the staging table. Row counts per batch are in ``counts`` and invalid messages
     in ``rejects``, both below ``root``."""
     topic = f"{root}/topic"
+    files_per_batch = files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism
     if not path_exists(spark, f"{topic}/_SUCCESS"):
         publish_folder(partner_messages(spread(events), warehouses), topic)
     query = enrich_stream(follow_folder(spark, topic, files_per_batch), lambda: warehouses, f"{root}/staging",
