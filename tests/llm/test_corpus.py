@@ -71,6 +71,14 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert quality_rules.document_quality(spark, sf001).where("score BETWEEN 0 AND 1").count() == 1000
 
 
+def test_filter_on_quality_leaves_the_statistics_alone(spark):
+    docs = odd_documents(spark)
+    rules = [quality_rules.Rule((("words", True, k / 10), ("stops", False, 0.1)), 1.0) for k in range(20)]
+    scored = quality_rules.with_score(docs, 0.0, rules)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(scored.where("score >= 0.3")).count("split(") == plan(scored).count("split(")
+
+
 def test_quality_without_labels_and_of_odd_rows(spark):
     docs = odd_documents(spark)
     none = quality_rules.fit(docs.select("text", F.lit(1).alias("label")).limit(0))

@@ -105,7 +105,10 @@ def with_score(docs: DataFrame, intercept: float, rules: list[Rule]) -> DataFram
     held = [Rule(tuple((names[n], low, limit) for n, low, limit in r.conditions), r.weight) for r in rules]
     parts = F.array(F.lit(intercept), *[F.when(r.holds(), r.weight).otherwise(0.0) for r in held])
     total = F.aggregate(parts, F.lit(0.0), lambda s, x: s + x)
-    return docs.withColumns(stats).select(*[f"`{c}`" for c in docs.columns], (1 / (1 + F.exp(-total))).alias("score"))
+    # One generated row per document: filters on the score stay above it, so the
+    # statistics are computed once and not again in every condition of a rule.
+    return docs.withColumns(stats).select(*[f"`{c}`" for c in docs.columns],
+                                          F.explode(F.array(1 / (1 + F.exp(-total)))).alias("score"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
