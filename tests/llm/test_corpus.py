@@ -4,6 +4,7 @@ import math
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -145,6 +146,21 @@ def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def test_dictionary_of_odd_words_that_forgets(model_file, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "KEPT_WORDS", 5)
+    pieces = piece_encoding.Pieces.load(model_file)
+    words = piece_encoding.Dictionary(pieces, {"▁the": pieces.segment("▁the")})
+    for text in ["the theme of\n\n  the  the", "\U0001f600 x\U0001f600y " + "long" * 20, " ", "\n", "the a b c d e f g h"] * 2:
+        found, bounds = piece_encoding.cut_words(pa.array([text, None, "", text]))
+        ids, ends = words.encode(found.dictionary_encode())
+        want = [pieces.segment(w.replace(" ", "▁")) for w in found.to_pylist()]
+        assert "".join(found.to_pylist()) == f" {text} {text}"
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == want
+        texts = piece_encoding.decoded(ids, ends[bounds], pieces.spellings())
+        assert texts == [text, "", "", text]
+        assert len(words.words) <= 5 + len(found)
+
+
 def test_pieces_equal_those_of_the_model(spark, sf001, model_file, monkeypatch):
     monkeypatch.setattr(piece_encoding, "FREQUENT", 3000)
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")

@@ -20,13 +20,12 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -38,10 +37,9 @@ from wareflow.sources.tables import read_table
 FREQUENT = 50_000
 #: Longer words are left to the tasks, as the fold takes quadratic time.
 LONGEST = 40
-#: Rare words whose pieces a task remembers.
-KEPT_WORDS = 50_000
+#: Words whose pieces a task remembers.
+KEPT_WORDS = 400_000
 SPACE = "▁"
-WORD = f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+"
 
 
 class Pieces(NamedTuple):
@@ -69,6 +67,11 @@ class Pieces(NamedTuple):
                 out += [self.bytes[b] for b in part.encode()]
         return out
 
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        spelled = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        return pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
+
     def segment(self, word: str) -> list[int]:
         """Ids of one word: join the best-scored neighbours, leftmost first."""
         if len(word) > LONGEST:
@@ -110,6 +113,106 @@ class Pieces(NamedTuple):
         return self.spell([p for p in parts if p])
 
 
+class Dictionary:
+    """Words with their pieces, in arrays: ``sizes[k]`` ids from ``items[starts[k]]``
+    on are those of word ``k``, in which a space stands for ``SPACE``.
+
+    New words are segmented many at once by the rule of ``Pieces.segment``: those of
+    equal length form a table with a row for each word, and every step joins the
+    best-scored neighbours of each row, which leaves a table one column narrower.
+    Words beyond ``KEPT_WORDS`` push out all but the first ones."""
+
+    def __init__(self, pieces: Pieces, words: dict[str, list[int]]) -> None:
+        ids = pieces.ids
+        self.pieces, self.first = pieces, len(words)
+        self.words = pa.array([w.replace(SPACE, " ") for w in words], pa.string())
+        self.items = np.array([i for found in words.values() for i in found], np.int32)
+        self.sizes = np.array([len(found) for found in words.values()], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.full(0x110000, -1, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = i
+        self.letters[ord(" ")] = self.letters[ord(SPACE)]
+        rank = {x: k for k, x in enumerate(sorted(set(pieces.scores.values())))}
+        made = sorted((ids[p[:k]] << 32 | ids[p[k:]], rank[pieces.scores[p]] << 32 | i)
+                      for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids)
+        # The last pair is above all that occur.
+        self.pairs, self.made = np.array([*made, (np.iinfo(np.int64).max, -1)], np.int64).T.copy()
+
+    def encode(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in a row, and where those of each word begin,
+        with the end of the last."""
+        if len(self.words) > KEPT_WORDS:
+            self.words, self.starts, self.sizes = (x[:self.first] for x in (self.words, self.starts, self.sizes))
+            self.items = self.items[:self.sizes.sum()]
+        place = pc.index_in(words.dictionary, self.words)
+        new = place.is_null()
+        place = place.fill_null(0).to_numpy().astype(np.int64)
+        place[np.flatnonzero(new)] = len(self.words) + np.arange(new.true_count)
+        self.add(words.dictionary.filter(new))
+        order = place[words.indices.to_numpy()]
+        size = self.sizes[order]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        return self.items[np.arange(ends[-1]) + np.repeat(self.starts[order] - ends[:-1], size)], ends
+
+    def made_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank and id of the piece that each two pieces make, -1 for none."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.made[at], -1)
+
+    def add(self, words: pa.Array) -> None:
+        letters = self.letters[np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)]
+        length = pc.utf8_length(words).to_numpy().astype(np.int64)
+        first = np.cumsum(length) - length
+        # Long words, and those with letters that are no pieces, go one by one.
+        alone = length > LONGEST
+        alone[np.searchsorted(first, np.flatnonzero(letters < 0), "right") - 1] = True
+        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        found, held = [self.items], len(self.items)
+
+        def finish(at: np.ndarray, ids: np.ndarray, size: np.ndarray) -> None:
+            nonlocal held
+            sizes[at], starts[at] = size, held + np.cumsum(size) - size
+            found.append(ids)
+            held += len(ids)
+
+        lists = [self.pieces.segment(w.replace(" ", SPACE)) for w in words.filter(pa.array(alone)).to_pylist()]
+        finish(np.flatnonzero(alone), np.array([i for ids in lists for i in ids], np.int32),
+               np.array([len(ids) for ids in lists], np.int64))
+        row, parts, joins = np.zeros(0, np.int64), np.zeros((0, LONGEST), np.int32), np.zeros((0, LONGEST - 1), np.int64)
+        for n in range(LONGEST, 0, -1):
+            fresh = np.flatnonzero((length == n) & ~alone)
+            if len(fresh):
+                cut = letters[first[fresh][:, None] + np.arange(n)]
+                row, parts = np.concatenate([row, fresh]), np.concatenate([parts, cut])
+                joins = np.concatenate([joins, self.made_of(cut[:, :-1], cut[:, 1:])])
+            if n == 1:
+                finish(row, parts.ravel(), np.ones(len(row), np.int64))
+                break
+            each, best = np.arange(len(row)), (joins >> 32).argmax(axis=1)
+            made = joins[each, best]
+            on = made >= 0
+            finish(row[~on], parts[~on].ravel(), np.full(len(row) - on.sum(), n))
+            row, parts, joins, best, each = row[on], parts[on], joins[on], best[on], each[:on.sum()]
+            parts[each, best] = made[on] & 0xFFFFFFFF
+            parts, joins = _without(parts, best + 1), _without(joins, best)
+            for at in (best - 1, best):
+                on = np.flatnonzero((at >= 0) & (at < n - 2))
+                joins[on, at[on]] = self.made_of(parts[on, at[on]], parts[on, at[on] + 1])
+        self.words = pa.concat_arrays([self.words, words])
+        self.items = np.concatenate(found)
+        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
+
+
+def _without(table: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """``table`` without one value of each row."""
+    keep = np.ones(table.shape, bool)
+    keep[np.arange(len(table)), column] = False
+    return table[keep].reshape(len(table), table.shape[1] - 1)
+
+
 def lattices(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``words(word)`` with ``edges``: start, end and score of each piece in it."""
     spark = words.sparkSession
@@ -148,39 +251,55 @@ def frequent_words(docs: DataFrame, pieces: Pieces) -> dict[str, list[int]]:
     return {w: pieces.spell([w[a:b] for a, b in zip(c, c[1:])]) for w, c in cuts.toLocalIterator()}
 
 
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts`` in one array, each with the spaces before it,
+    and where those of each text begin and end. The first word of a text has one
+    space more than the text; null and empty texts have no words."""
+    full = [f" {t.replace(SPACE, ' ')}".encode() if t else b"" for t in texts.to_pylist()]
+    offsets = np.cumsum([0, *map(len, full)])
+    text = b"".join(full)
+    data = np.frombuffer(text, np.uint8)
+    line, space = data == ord("\n"), data == ord(" ")
+    opens = line | space
+    opens[1:] &= ~(space[1:] & space[:-1])
+    opens[1:] |= line[:-1]
+    opens[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.append(np.flatnonzero(opens), len(data)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(text))
+    return words, np.searchsorted(starts, offsets)
+
+
+def decoded(ids: np.ndarray, ends: np.ndarray, spelled: pa.Array) -> list[str]:
+    """The texts whose pieces are ``ids`` between two of ``ends`` each."""
+    parts = spelled.take(pa.array(ids))
+    text = (parts.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    at = np.frombuffer(parts.buffers()[1], np.int32)[ends].tolist() if len(ids) else [0] * len(ends)
+    return [text[a:b].decode().replace(SPACE, " ")[1:] for a, b in zip(at, at[1:])]
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``pieces``, the ids of ``text``, and ``decoded``, the text
     that they give back. Columns of these names are replaced."""
     pieces = Pieces.load(model_file)
-    known = docs.sparkSession.sparkContext.broadcast((pieces, frequent_words(docs, pieces)))
+    known = docs.sparkSession.sparkContext.broadcast(Dictionary(pieces, frequent_words(docs, pieces)))
 
     docs = docs.drop("pieces", "decoded")
     at = docs.columns.index("text")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, common = known.value
-        find, rare = re.compile(WORD).findall, {}
-        spelled = {i: p.encode() for p, i in table.ids.items()} | {i: bytes([b]) for b, i in enumerate(table.bytes)}
+        words = known.value
+        spelled = words.pieces.spellings()
         for batch in batches:
             # About a megabyte of text at a time, so that a task never holds the
             # pieces and the decoded texts of a whole batch.
             for first, _, offsets in text_slices(batch.column(at)):
                 part = batch.slice(first, len(offsets) - 1)
-                flat, ends, decoded = array("i"), [0], []
-                for text in part.column(at):
-                    start = len(flat)
-                    for word in find(SPACE + text.as_py().replace(" ", SPACE)) if text.is_valid and text.as_py() else ():
-                        found = common.get(word) or rare.get(word)
-                        if found is None:
-                            found = rare[word] = table.segment(word)
-                        flat.extend(found)
-                    ends.append(len(flat))
-                    decoded.append(b"".join(map(spelled.__getitem__, flat[start:])).decode().replace(SPACE, " ")[1:])
-                if len(rare) > KEPT_WORDS:
-                    rare.clear()
+                found, bounds = cut_words(part.column(at))
+                flat, ends = words.encode(found.dictionary_encode())
+                ends = ends[bounds]
                 gone = part.column(at).is_null()
-                pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, np.int32)), mask=gone)
-                texts = pa.array(decoded, pa.string(), mask=gone.to_numpy(zero_copy_only=False))
+                pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=gone)
+                texts = pa.array(decoded(flat, ends, spelled), pa.string(), mask=gone.to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_arrays([*part.columns, pieces, texts], [*part.schema.names, "pieces", "decoded"])
 
     schema = StructType([*docs.schema.fields, StructField("pieces", ArrayType(IntegerType())), StructField("decoded", StringType())])
