@@ -1,6 +1,7 @@
 """Operators against brute-force versions on small made-up rows."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from wareflow.operators.graphs import connected_components
 from wareflow.operators.indexing import dense_index
 from wareflow.operators.latest import keep_latest
 from wareflow.operators.multiset import multiset_diff
+from wareflow.operators.sequences import clean_hours, clean_log
 from wareflow.operators.tables import (
     ensure_database, ensure_table, expire_partitions, insert_ignore, overwrite_partitions,
 )
@@ -119,3 +121,11 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)], "src long, dst long")
     vertices = spark.range(n + 1).select("id")
     assert {r.component for r in connected_components(vertices, edges).collect()} == {0}
+
+
+def test_repeats_are_dropped_after_rows_are_dealt_by_item_and_hour(spark, sf0001):
+    states = spark.read.parquet(os.path.join(sf0001, "item_states.parquet"))
+    hours = clean_hours(states)
+    plan = hours._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(map(str, hours.drop("_hour").collect())) == sorted(map(str, clean_log(states).collect()))

@@ -19,13 +19,24 @@ from wareflow.functions.states import normalize_state
 CLEAN_ORDER = ("dt", "state_id", "wh_id", "is_deleted")
 
 
+def _normalized(states: DataFrame) -> DataFrame:
+    return states.withColumn("state_id", normalize_state("state_id")).select(
+        "shk_id", "dt", "is_deleted", "state_id", "wh_id")
+
+
 def clean_log(states: DataFrame) -> DataFrame:
     """Normalised state codes and repeated rows removed."""
-    return (
-        states.withColumn("state_id", normalize_state("state_id"))
-        .select("shk_id", "dt", "is_deleted", "state_id", "wh_id")
-        .dropDuplicates()
-    )
+    return _normalized(states).dropDuplicates()
+
+
+def clean_hours(states: DataFrame) -> DataFrame:
+    """The clean log with its ``_hour``, ready for :func:`with_neighbours`.
+
+    Rows are dealt by item and hour before repeats are dropped. So no task holds
+    all rows of a large file to look for the few repeats among them, and the
+    neighbours need no second shuffle."""
+    return _normalized(states).withColumn("_hour", F.date_trunc("hour", "dt")).repartition(
+        "shk_id", "_hour").dropDuplicates()
 
 
 def with_neighbours(df: DataFrame, order: Sequence[str] = CLEAN_ORDER,
@@ -37,7 +48,7 @@ def with_neighbours(df: DataFrame, order: Sequence[str] = CLEAN_ORDER,
     ``order`` starts with ``dt``; it and ``shk_id`` are never NULL. Events are
     sorted within each hour of an item, so an item with a large share of all
     events is spread over many tasks. One row per item and hour then links
-    neighbouring hours.
+    neighbouring hours. A column ``_hour`` is taken as the hour of ``dt`` and dropped.
     """
     up = [F.col(c).asc_nulls_first() for c in order]
     down = [F.col(c).desc_nulls_last() for c in order]
@@ -45,7 +56,7 @@ def with_neighbours(df: DataFrame, order: Sequence[str] = CLEAN_ORDER,
     hour, item = Window.partitionBy("shk_id", "_hour"), Window.partitionBy("shk_id")
     exists = F.lit(True).alias("exists")
     left, right = F.struct(exists, *prev), F.struct(exists, *nxt)
-    events = df.withColumn("_hour", F.date_trunc("hour", "dt"))
+    events = df if "_hour" in df.columns else df.withColumn("_hour", F.date_trunc("hour", "dt"))
     rows = events.select(
         "*", F.row_number().over(hour.orderBy(*up)).alias("_at"),
         F.lag(left).over(hour.orderBy(*up)).alias("_prev"),
@@ -65,7 +76,7 @@ def with_neighbours(df: DataFrame, order: Sequence[str] = CLEAN_ORDER,
         *[F.last(f"_first_{c}.edge", True).over(item.orderBy(F.desc("_hour")).rowsBetween(*before)).alias(f"_later_{c}")
           for c in known])
     return rows.join(hours, ["shk_id", "_hour"]).select(
-        *df.columns,
+        *[c for c in df.columns if c != "_hour"],
         *[F.coalesce("_prev", "_hour_prev")[c].alias(f"prev_{c}") for c in prev],
         *[F.coalesce("_next", "_hour_next")[c].alias(f"next_{c}") for c in nxt],
         *[F.coalesce(f"_known_{c}", f"_later_{c}").alias(f"known_{c}") for c in known],

@@ -25,7 +25,7 @@ from wareflow.operators.dimension import (
 from wareflow.operators.graphs import connected_components
 from wareflow.operators.latest import latest_by
 from wareflow.operators.sequences import (
-    CLEAN_ORDER, clean_log, warehouse_moves, warehouse_paths, with_neighbours,
+    CLEAN_ORDER, clean_hours, clean_log, warehouse_moves, warehouse_paths, with_neighbours,
 )
 from wareflow.operators.sketches import approx_distinct
 from wareflow.schemas import STATE_COLUMNS
@@ -250,7 +250,7 @@ WAREHOUSE_STATE_PIVOT_SQL = (
 
 def intervals(states: DataFrame) -> DataFrame:
     """Validity intervals: each cleaned event is valid until the item's next."""
-    seq = with_neighbours(clean_log(states), CLEAN_ORDER, nxt=["dt"], seq="seq")
+    seq = with_neighbours(clean_hours(states), CLEAN_ORDER, nxt=["dt"], seq="seq")
     return seq.select(
         "shk_id", F.col("seq").cast("int").alias("seq"), "wh_id", "state_id", "is_deleted",
         F.col("dt").alias("valid_from"), F.col("next_dt").alias("valid_to"))
@@ -270,7 +270,7 @@ FROM ({_CLEAN_SQL}) WINDOW w AS ({_CLEAN_WINDOW_SQL})
 
 def transitions(states: DataFrame) -> DataFrame:
     """Counts of consecutive state pairs per item, self-transitions included."""
-    known = clean_log(states).where(F.col("state_id").isNotNull())
+    known = clean_hours(states).where(F.col("state_id").isNotNull())
     pairs = with_neighbours(known, CLEAN_ORDER, prev=["state_id"]).where(
         F.col("prev_state_id").isNotNull())
     return pairs.groupBy(F.col("prev_state_id").alias("from_state"),
@@ -293,7 +293,7 @@ WHERE prev IS NOT NULL GROUP BY 1, 2
 def dwell_times(states: DataFrame) -> DataFrame:
     """Seconds (millisecond precision) from each cleaned event to the item's
     next event; an item's last event has none."""
-    seq = with_neighbours(clean_log(states), CLEAN_ORDER, nxt=["dt"])
+    seq = with_neighbours(clean_hours(states), CLEAN_ORDER, nxt=["dt"])
     return (seq.where(F.col("next_dt").isNotNull())
             .withColumn("dwell", millis_between_seconds("next_dt", "dt")))
 
@@ -326,7 +326,7 @@ def hot_item_sequences(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "hot_item_sequences")
     transitions(states).write.parquet(f"{target}/transitions")
     dwell_summary(states).write.parquet(f"{target}/dwell_times")
-    events = with_neighbours(clean_log(states), nxt=["dt"], known=["state_id"], seq="seq")
+    events = with_neighbours(clean_hours(states), nxt=["dt"], known=["state_id"], seq="seq")
     return events.select(
         "shk_id", F.col("seq").cast("int").alias("seq"), "wh_id", "state_id", "is_deleted",
         F.col("dt").alias("valid_from"), F.col("next_dt").alias("valid_to"),
