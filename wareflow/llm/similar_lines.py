@@ -253,23 +253,26 @@ def _compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                            for n, data in zip(batch.column("n"), batch.column("rows"))])
     # Of lines with equal sets the first stays.
     order = np.lexsort((rows["line"], rows["doc_id"], rows["id"], (rows["token"].astype(np.uint64) << np.uint64(32)) | rows["size"]))
-    rows = rows[order]
     same = np.ones(len(rows), dtype=bool)
     for name in ("token", "size", "id"):
-        same[1:] &= rows[name][1:] == rows[name][:-1]
+        value = rows[name][order]
+        same[1:] &= value[1:] == value[:-1]
     same[0] = False
-    rows = rows[~same]
-    columns = {n: rows[n].astype(np.int64) if n in ("size", "at") else np.ascontiguousarray(rows[n]) for n in PREFIX.names}
+    order = order[~same]
+    # Column by column, so that no sorted copy of all rows is held besides.
+    columns = {n: rows[n][order].astype(np.int64 if n in ("size", "at") else rows[n].dtype, copy=False) for n in PREFIX.names}
+    n_rows = len(order)
+    del rows, order
     starts = np.flatnonzero(np.diff(columns["token"].astype(np.int64), prepend=-1))
-    group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))
+    group = np.repeat(np.arange(len(starts)), np.diff(starts, append=n_rows))
     early = np.lexsort((columns["line"], columns["doc_id"], group))
-    place = np.empty(len(rows), dtype=np.int64)
-    place[early] = np.arange(len(rows))
+    place = np.empty(n_rows, dtype=np.int64)
+    place[early] = np.arange(n_rows)
     found, again = [], columns["open"].any()
     if again:
         settled = columns["open"] == 0
     else:
-        settled = np.zeros(len(rows), dtype=bool)
+        settled = np.zeros(n_rows, dtype=bool)
         hub, lines = _with_hubs(columns, group, starts, early)
         settled[lines] = True
         found.append((hub, lines, np.ones(len(hub), dtype=bool)))
