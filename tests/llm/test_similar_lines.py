@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wareflow.llm import similar_lines
 from wareflow.llm.similar_lines import document_lines, drop_similar_lines
@@ -76,6 +77,31 @@ def test_lines_whose_likely_match_proves_wrong_are_compared_again(spark, monkeyp
     assert calls[0] > 0 and calls[1:] == [0]
 
 
+def python_steps(plan, above=0):
+    """The most steps in Python that one task of a physical plan has."""
+    name = plan.nodeName()
+    if name.startswith("AdaptiveSparkPlan"):
+        return python_steps(plan.executedPlan(), above)
+    here = 0 if "Exchange" in name else above + ("Arrow" in name or "Python" in name)
+    below = plan.children()
+    return max([above, here, *(python_steps(below.apply(k), here) for k in range(below.size()))])
+
+
+def test_tasks_have_one_step_in_python(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d e")], "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, 0, 2, 0)], "old_doc long, old_line long, new_doc long, new_line long")
+    places = pairs.select(F.col("new_doc").alias("doc"), F.col("new_line").alias("line"))
+    # Small tables are joined without an exchange, which large ones need.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for df in (similar_lines._matched(pairs, docs), similar_lines._line_counts(places, docs),
+                   drop_similar_lines(docs).where("text <> ''")):
+            assert python_steps(df._jdf.queryExecution().executedPlan()) == 1
+            assert df.count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_common_words_differ_in_rarity():
     rarity = similar_lines._rarity(np.array([0, 1, 2, 127, 150, 255, 1000, 10_000, 100_000, 1 << 40])).tolist()
     assert rarity[:4] == [0, 1, 2, 127] and rarity[-1] == 255

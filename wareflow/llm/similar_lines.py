@@ -35,7 +35,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from wareflow.llm import textbytes
 from wareflow.llm.columns import own_names
@@ -311,9 +311,9 @@ def _compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.RecordBatch.from_arrays([*places, pa.array(more)], ["old_doc", "old_line", "new_doc", "new_line", "more"])
 
 
-@F.arrow_udf(LongType())
-def _matched_set(new: pa.Array, old: pa.Array) -> pa.Array:
-    """Digest of the new line's token set if it is similar enough to the old one's."""
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(new_doc, new_line, set_id)`` of the new lines whose token sets are
+    similar enough to the old ones'. ``set_id`` is the digest of the new set."""
     def sets(lines: pa.Array) -> list[tuple[np.ndarray, int]]:
         out = []
         for found in textbytes.words(lines):
@@ -321,11 +321,14 @@ def _matched_set(new: pa.Array, old: pa.Array) -> pa.Array:
             held = dict(zip(line[starts].tolist(), zip(np.split(token, starts[1:]), digest.view(np.int64).tolist())))
             out += [held.get(k, (token[:0], 0)) for k in range(len(found.bounds) - 1)]
         return out
-    result = []
-    for (a, digest), (b, _) in zip(sets(new), sets(old)):
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        result.append(digest if shared * 100 >= (len(a) + len(b) - shared) * PERCENT else None)
-    return pa.array(result, pa.int64())
+    for batch in batches:
+        result = []
+        for (a, digest), (b, _) in zip(sets(batch.column("new_text")), sets(batch.column("old_text"))):
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            result.append(digest if shared * 100 >= (len(a) + len(b) - shared) * PERCENT else None)
+        found = pa.array(result, pa.int64())
+        places = [batch.column(c) for c in ("new_doc", "new_line")]
+        yield pa.RecordBatch.from_arrays([*places, found], ["new_doc", "new_line", "set_id"]).filter(found.is_valid())
 
 
 def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -342,8 +345,16 @@ def _matched(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     lines = _line_texts(docs, pairs.select(side("old")).unionByName(pairs.select(side("new"))))
     texts = lambda name: lines.toDF(f"{name}_doc", f"{name}_line", f"{name}_text")
     both = pairs.join(texts("old"), ["old_doc", "old_line"]).join(texts("new"), ["new_doc", "new_line"])
-    return (both.select("new_doc", "new_line", _matched_set("new_text", "old_text").alias("set_id"))
-            .where("set_id IS NOT NULL").distinct())
+    return both.select("new_doc", "new_line", "new_text", "old_text").mapInArrow(
+        _similar, "new_doc long, new_line long, set_id long").distinct()
+
+
+def _line_counts(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """Token counters of the lines at ``places(doc, line)``, in blocks. The lines
+    are dealt anew before they are counted: each step in Python holds a process of
+    its own, so a task should have one of them only."""
+    texts = _line_texts(docs, places).repartition("doc", "line").select(F.col("doc").alias("doc_id"), "text")
+    return texts.mapInArrow(_classes, _CLASSES).where("block IS NOT NULL").select("block", "counts")
 
 
 def similar_sets(docs: DataFrame, counts, parts: int) -> DataFrame:
@@ -360,9 +371,7 @@ def similar_sets(docs: DataFrame, counts, parts: int) -> DataFrame:
     missed = likely.where("more").select(new).distinct().join(done, new, "left_anti").checkpoint()
     if missed.isEmpty():
         return done.select("set_id").distinct()
-    texts = _line_texts(docs, missed.toDF("doc", "line")).select(F.col("doc").alias("doc_id"), "text")
-    wanted = docs.sparkSession.sparkContext.broadcast(token_counts(
-        texts.mapInArrow(_classes, _CLASSES).where("block IS NOT NULL").select("block", "counts")))
+    wanted = docs.sparkSession.sparkContext.broadcast(token_counts(_line_counts(missed.toDF("doc", "line"), docs)))
     lines = missed.groupBy(F.col("new_doc").alias("doc_id")).agg(F.collect_set("new_line").alias("open"))
     rest = pairs(prefixes(docs.join(lines, "doc_id", "left").select("doc_id", "text", "open"), counts, parts, wanted))
     return done.unionByName(_matched(rest, docs)).select("set_id").distinct()
@@ -410,7 +419,10 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
     marked = docs.withColumn(near, F.coalesce(touched, F.lit(False)))
     cut = marked.where(near).join(removed, F.col("doc_id") == F.col(doc), "left")
     new = F.when(F.col(gone).isNotNull(), _without(F.col("text"), F.coalesce(gone, F.array().cast("array<bigint>")))).otherwise(F.col("text"))
-    cut = cut.withColumns({"text": new, "n_removed": F.coalesce(F.size(gone) / 2, F.lit(0)).cast("bigint")})
+    # One generated row per document: filters on the text stay above it, so the lines
+    # are taken out once and not again in the filter, in another Python process.
+    cut = (cut.withColumn("n_removed", F.coalesce(F.size(gone) / 2, F.lit(0)).cast("bigint"))
+           .withColumn("text", F.explode(F.array(new))))
     columns = [*(F.col(f"`{c}`") for c in docs.columns if c != "n_removed"), F.col("n_removed")]
     rest = marked.where(~F.col(near)).withColumn("n_removed", F.lit(0).cast("bigint"))
     return cut.select(columns).unionByName(rest.select(columns))
