@@ -39,6 +39,8 @@ FREQUENT = 50_000
 LONGEST = 40
 #: Words whose pieces a task remembers.
 KEPT_WORDS = 400_000
+#: Text encoded at a time.
+PART_BYTES = 1 << 20
 SPACE = "▁"
 
 
@@ -292,7 +294,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             # About a megabyte of text at a time, so that a task never holds the
             # pieces and the decoded texts of a whole batch.
-            for first, _, offsets in text_slices(batch.column(at)):
+            for first, _, offsets in text_slices(batch.column(at), PART_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
                 found, bounds = cut_words(part.column(at))
                 flat, ends = words.encode(found.dictionary_encode())

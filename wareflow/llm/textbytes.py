@@ -3,8 +3,9 @@
 A word is a run of bytes other than ASCII white space (space, 9 to 13) of the
 UTF-8 text; A to Z count as a to z. Hashes are polynomial sums over the bytes,
 read off one running sum, so no Python code runs per word. Texts are handled in
-slices of about a megabyte to keep the work arrays small; a longer text is a
-slice of its own. A null text has no words.
+slices of about a quarter of a megabyte to keep the work arrays small, as a worker
+process keeps much of the memory it once used; a longer text is a slice of its
+own. A null text has no words.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SLICE_TEXTS = (1 << 20) - 1
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -58,8 +59,8 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first text, bytes, offsets)`` of about ``SLICE_BYTES`` each."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first text, bytes, offsets)`` of about ``size`` bytes each."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if len(texts) == 0:
         return
@@ -68,7 +69,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(buffer, dtype=np.uint8) if buffer else np.empty(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), first + SLICE_TEXTS, len(texts))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
